@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optsense.functions.running import running_totals
+from optsense.session import cut_lineage
 
 
 def _score_counts(scored: DataFrame, label: str, score: str, weight: str | None) -> DataFrame:
@@ -25,7 +26,8 @@ def roc_points(
     scored: DataFrame, label: str, score: str, weight: str | None = None
 ) -> DataFrame:
     """Per distinct score s: positives and negatives scoring exactly s and scoring >= s."""
-    counts = _score_counts(scored, label, score, weight)
+    # One row per distinct score: materialise it once, since the ranking reads it three times.
+    counts = cut_lineage(_score_counts(scored, label, score, weight))
     return running_totals(counts, "threshold", ["pos", "neg"], descending=True)
 
 

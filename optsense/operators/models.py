@@ -115,7 +115,7 @@ def forest_stress(
     """Random forest on unscaled quote-level features (Gini, bootstrap). Returns scored test rows."""
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="_label", numTrees=trees, maxDepth=depth, seed=seed,
-        impurity="gini", bootstrap=True,
+        impurity="gini", bootstrap=True, maxMemoryInMB=1024, cacheNodeIds=True,
     )
     fit_rows = fixed_layout(train, layout_keys)
     fit_rows = _vector(fit_rows, features).withColumn("_label", F.col(label).cast("double"))
@@ -138,7 +138,7 @@ def forest_high_vol(
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="_label", numTrees=trees, maxDepth=depth, seed=seed,
-        impurity="gini",
+        impurity="gini", maxMemoryInMB=1024, cacheNodeIds=True,
     )
     fit_rows = fixed_layout(train, [DATE], partitions).withColumn("_label", F.col(label).cast("double"))
     model = Pipeline(stages=[assembler, rf]).fit(fit_rows)

@@ -138,63 +138,91 @@ def fit_regime_space(days: DataFrame, k: int = 3, weight: str | None = WEIGHT) -
     return pca.transform(days), pca
 
 
-def _cluster_stats(df: DataFrame, cluster: str, vector: Sequence[str], weight: str | None) -> list:
+def _cluster_stats(df: DataFrame, cluster: str, vectors: Sequence[Sequence[str]], weight: str | None) -> list:
+    """Per cluster: weight, per-vector coordinate sums and squared-norm sums (k rows)."""
     w = _w(weight)
-    sq = sum((F.col(c) * F.col(c) for c in vector), F.lit(0.0))
-    return (
-        df.groupBy(cluster)
-        .agg(
-            F.sum(w).alias("_n"),
-            *[F.sum(w * F.col(c)).alias(f"_s{i}") for i, c in enumerate(vector)],
-            F.sum(w * sq).alias("_q"),
-        )
-        .collect()
-    )
+    aggs = [F.sum(w).alias("_n")]
+    for v, vector in enumerate(vectors):
+        aggs += [F.sum(w * F.col(c)).alias(f"_s{v}_{i}") for i, c in enumerate(vector)]
+        sq = sum((F.col(c) * F.col(c) for c in vector), F.lit(0.0))
+        aggs.append(F.sum(w * sq).alias(f"_q{v}"))
+    rows = df.filter(F.col(cluster).isNotNull()).groupBy(cluster).agg(*aggs).collect()
+    return rows
 
 
-def silhouette(
-    df: DataFrame, cluster: str, vector: Sequence[str], weight: str | None = WEIGHT
-) -> float | None:
-    """Mean silhouette under squared Euclidean distance, rows counted ``weight`` times.
-
-    a = mean distance to the other rows of the own cluster, b = smallest mean distance to another
-    cluster; s = (b - a) / max(a, b), 0 in a one-row cluster. NULL with fewer than two clusters.
-    Cluster sums (k rows) let every row be scored in one pass.
-    """
-    stats = [r for r in _cluster_stats(df, cluster, vector, weight) if r[cluster] is not None]
+def _silhouette_expr(cluster: str, vector: Sequence[str], stats: list, v: int) -> Column | None:
+    """Per-row silhouette from cluster sums: distances to a whole cluster in one expression."""
     if len(stats) < 2:
         return None
     sq = sum((F.col(c) * F.col(c) for c in vector), F.lit(0.0))
     totals = {}
     for r in stats:
-        dot = sum((F.col(c) * F.lit(float(r[f"_s{i}"])) for i, c in enumerate(vector)), F.lit(0.0))
-        totals[r[cluster]] = (F.lit(float(r["_n"])) * sq - 2 * dot + F.lit(float(r["_q"])), float(r["_n"]))
+        dot = sum((F.col(c) * F.lit(float(r[f"_s{v}_{i}"])) for i, c in enumerate(vector)), F.lit(0.0))
+        total = F.lit(float(r["_n"])) * sq - 2 * dot + F.lit(float(r[f"_q{v}"]))
+        totals[r[cluster]] = (total, float(r["_n"]))
     own_total = F.lit(None).cast("double")
     own_n = F.lit(None).cast("double")
     for key, (t, n) in totals.items():
         own_total = F.when(F.col(cluster) == F.lit(key), t).otherwise(own_total)
         own_n = F.when(F.col(cluster) == F.lit(key), F.lit(n)).otherwise(own_n)
-    others = [F.when(F.col(cluster) != F.lit(key), t / F.lit(n)) for key, (t, n) in totals.items()]
-    b = F.least(*others)
+    b = F.least(*[F.when(F.col(cluster) != F.lit(key), t / F.lit(n)) for key, (t, n) in totals.items()])
     a = own_total / (own_n - 1)
     denom = F.greatest(a, b)
-    s = F.when(own_n <= 1, F.lit(0.0)).when(denom <= 0, F.lit(0.0)).otherwise((b - a) / denom)
-    w = _w(weight)
-    row = df.filter(F.col(cluster).isNotNull()).agg((F.sum(w * s) / F.sum(w)).alias("s")).first()
-    return None if row is None else row["s"]
+    return F.when(own_n <= 1, F.lit(0.0)).when(denom <= 0, F.lit(0.0)).otherwise((b - a) / denom)
 
 
-def wcss(df: DataFrame, cluster: str, vector: Sequence[str], weight: str | None = WEIGHT) -> float:
-    """Sum over rows of the squared distance to the mean of the row's cluster."""
-    stats = [r for r in _cluster_stats(df, cluster, vector, weight) if r[cluster] is not None]
+def _wcss_expr(cluster: str, vector: Sequence[str], stats: list, v: int) -> Column:
     dist = F.lit(0.0)
     for r in stats:
         n = float(r["_n"])
-        d = sum(((F.col(c) - F.lit(float(r[f"_s{i}"]) / n)) ** 2 for i, c in enumerate(vector)), F.lit(0.0))
+        d = sum(
+            ((F.col(c) - F.lit(float(r[f"_s{v}_{i}"]) / n)) ** 2 for i, c in enumerate(vector)), F.lit(0.0)
+        )
         dist = F.when(F.col(cluster) == F.lit(r[cluster]), d).otherwise(dist)
+    return dist
+
+
+def cluster_quality(
+    df: DataFrame,
+    cluster: str,
+    silhouette_vectors: Sequence[Sequence[str]],
+    wcss_vector: Sequence[str] | None = None,
+    weight: str | None = WEIGHT,
+) -> tuple[list[float | None], float | None]:
+    """Mean silhouettes (one per vector list) and the WCSS of a clustering, in two passes.
+
+    Silhouette under squared Euclidean distance: a = mean distance to the other rows of the own
+    cluster, b = smallest mean distance to another cluster, s = (b - a) / max(a, b), 0 in a
+    one-row cluster; NULL with fewer than two clusters. WCSS sums squared distances to the mean
+    of each row's cluster. Rows count ``weight`` times. Only k rows of cluster sums reach the
+    driver; every row is scored in one distributed pass.
+    """
+    vectors = [list(v) for v in silhouette_vectors] + ([list(wcss_vector)] if wcss_vector else [])
+    stats = _cluster_stats(df, cluster, vectors, weight)
     w = _w(weight)
-    row = df.filter(F.col(cluster).isNotNull()).agg(F.sum(w * dist).alias("s")).first()
-    return float(row["s"] or 0.0)
+    aggs = []
+    for v, vector in enumerate(silhouette_vectors):
+        s = _silhouette_expr(cluster, vector, stats, v)
+        aggs.append((F.sum(w * s) / F.sum(w)) if s is not None else F.lit(None).cast("double"))
+    if wcss_vector:
+        aggs.append(F.sum(w * _wcss_expr(cluster, wcss_vector, stats, len(vectors) - 1)))
+    row = df.filter(F.col(cluster).isNotNull()).agg(*[a.alias(f"_r{i}") for i, a in enumerate(aggs)]).first()
+    values = [row[f"_r{i}"] for i in range(len(aggs))]
+    sil = values[: len(silhouette_vectors)]
+    wc = (float(values[-1] or 0.0) if stats else 0.0) if wcss_vector else None
+    return sil, wc
+
+
+def silhouette(
+    df: DataFrame, cluster: str, vector: Sequence[str], weight: str | None = WEIGHT
+) -> float | None:
+    """Mean silhouette of the clustering in ``cluster`` over the ``vector`` columns."""
+    return cluster_quality(df, cluster, [vector], None, weight)[0][0]
+
+
+def wcss(df: DataFrame, cluster: str, vector: Sequence[str], weight: str | None = WEIGHT) -> float:
+    """Sum over rows of the squared distance to the mean of the row's cluster."""
+    return cluster_quality(df, cluster, [], vector, weight)[1]
 
 
 def kmeans_regimes(
@@ -239,15 +267,11 @@ def kmeans_sweep(
     rows = []
     for k in ks:
         assigned, _ = kmeans_regimes(projected, k, seed, weight)
-        assigned = cut_lineage(assigned)
-        rows.append(
-            (
-                int(k),
-                silhouette(assigned, "prediction", METRICS, weight),
-                silhouette(assigned, "prediction", PCS, weight),
-                wcss(assigned, "prediction", PCS, weight),
-            )
-        )
+        # Short lineage (a model transform over a checkpoint): cached, not checkpointed.
+        assigned = assigned.persist()
+        (sil_raw, sil_pca), total = cluster_quality(assigned, "prediction", [METRICS, PCS], PCS, weight)
+        assigned.unpersist()
+        rows.append((int(k), sil_raw, sil_pca, total))
     return projected.sparkSession.createDataFrame(
         rows, "k int, silhouette double, silhouette_pca double, wcss double"
     )

@@ -368,8 +368,7 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouettes of the market phases taken as clusters, over the metrics and over the PCs."""
     projected, _ = _projected(spark, data_dir)
-    raw = regimes.silhouette(projected, "Market_Phase", METRICS)
-    pcs = regimes.silhouette(projected, "Market_Phase", regimes.PCS)
+    (raw, pcs), _ = regimes.cluster_quality(projected, "Market_Phase", [METRICS, regimes.PCS])
     return spark.createDataFrame([(raw, pcs)], "silhouette double, silhouette_pca double")
 
 
