@@ -7,6 +7,7 @@ histogram is ranked, per group, with a running sum.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,17 +67,29 @@ def approx_quantile(
 ) -> DataFrame:
     """Per group, an observed value whose rank lies within ``rel_err * n`` of ``ceil(p * n)``.
 
-    Uses Spark's mergeable quantile sketch, so a hot group is summarised map-side.
+    Spark's mergeable sketch (summarised map-side, so a hot group costs no more than a cold one)
+    guarantees a rank error of ``ceil(eps * n)``. Run at ``eps = rel_err / 2`` that is within
+    ``rel_err * n`` once ``n >= 2 / rel_err``; smaller groups, where a single rank of error is
+    already too much, take the exact quantile from their (small) histogram instead.
     """
     if rel_err <= 0:
         return exact_quantile(df, by, value, p, name=name, count_name=count_name)
+    by = list(by)
     v = F.col(value)
     usable = v.isNotNull() & ~F.isnan(v) if _is_fractional(df, value) else v.isNotNull()
-    accuracy = max(1, int(round(1.0 / rel_err)))
-    return df.groupBy(*by).agg(
-        F.percentile_approx(F.when(usable, v), p, accuracy).alias(name),
+    accuracy = int(math.ceil(2.0 / rel_err))
+    sketch = df.groupBy(*by).agg(
+        F.percentile_approx(F.when(usable, v), p, accuracy).alias("_sketch"),
         F.count(F.when(usable, v)).alias(count_name),
     )
+    exact = exact_quantile(df, by, value, p, name="_exact", count_name="_n")
+    keys = by or ["_k"]
+    if not by:
+        sketch = sketch.withColumn("_k", F.lit(1))
+        exact = exact.withColumn("_k", F.lit(1))
+    joined = sketch.join(exact, keys, "inner")
+    chosen = F.when(F.col(count_name) >= accuracy, F.col("_sketch")).otherwise(F.col("_exact"))
+    return joined.select(*by, chosen.alias(name), count_name)
 
 
 def interpolated_quantiles(value: Column, levels: Sequence[float], weight: Column) -> Column:

@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 
+def _csv(df: DataFrame):
+    """A headered CSV writer in overwrite mode that keeps text exactly (no trimming)."""
+    return (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def _text_safe(df: DataFrame) -> DataFrame:
     keep = [
         f.name
@@ -28,13 +38,13 @@ def _text_safe(df: DataFrame) -> DataFrame:
 def export_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> str:
     """Write ``columns`` (default: all plain columns) as headered CSV, replacing ``path``."""
     out = df.select(*columns) if columns else df
-    _text_safe(out).write.mode("overwrite").option("header", True).csv(path)
+    _csv(_text_safe(out)).csv(path)
     return path
 
 
 def export_sorted_csv(df: DataFrame, path: str, order: Sequence[str]) -> str:
     """Write headered CSV whose part files, read in name order, are sorted by ``order``."""
-    _text_safe(df).orderBy(*order).write.mode("overwrite").option("header", True).csv(path)
+    _csv(_text_safe(df).orderBy(*order)).csv(path)
     return path
 
 
@@ -43,7 +53,7 @@ def export_single_csv(df: DataFrame, path: str) -> str:
 
     The single file is the feature; keep this for tables that fit one task.
     """
-    _text_safe(df).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    _csv(_text_safe(df).coalesce(1)).csv(path)
     return path
 
 

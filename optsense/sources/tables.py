@@ -59,14 +59,26 @@ def scan_underlyings(spark: SparkSession, path: str, fmt: str | None = None) ->
     return _read(spark, path, fmt)
 
 
+# Readers map an unquoted empty field (how NULL is written) to NULL through this marker, so a
+# quoted empty field ("", an empty string) stays an empty string instead of turning into NULL.
+_NULL_MARKER = "\u0000"
+
+
+def _csv_reader(spark: SparkSession, infer: bool):
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", infer)
+        .option("nullValue", _NULL_MARKER)
+    )
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Reload an exported headered text table, inferring column types and dates from the text."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return _csv_reader(spark, True).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Reload an exported headered text table with known column types, binding by name."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return conform(raw, schema)
+    return conform(_csv_reader(spark, False).csv(path), schema)
