@@ -41,6 +41,8 @@ def exact_quantile(
         .groupBy(*by, "_v")
         .agg(F.sum("_w").alias("_w"))
     )
+    if not by:
+        return _global_exact_quantile(hist, num, den, name, count_name)
     counted = F.when(F.col("_v").isNotNull(), F.col("_w")).otherwise(F.lit(0))
     running = Window.partitionBy(*by).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -56,6 +58,21 @@ def exact_quantile(
     )
 
 
+def _global_exact_quantile(hist: DataFrame, num: int, den: int, name: str, count_name: str) -> DataFrame:
+    """The pooled quantile: rank the histogram with range-wise running totals, not one task."""
+    from optsense.functions.running import running_totals
+
+    values = hist.filter(F.col("_v").isNotNull())
+    total = values.agg(F.coalesce(F.sum("_w"), F.lit(0)).cast("long").alias(count_name))
+    ranked = running_totals(values, "_v", ["_w"])
+    picked = ranked.withColumn("_one", F.lit(1)).join(
+        F.broadcast(total.withColumn("_one", F.lit(1))), "_one"
+    )
+    reaches = F.col("cum__w") * den >= F.col(count_name) * num
+    found = picked.agg(F.min(F.when(reaches, F.col("_v"))).alias(name))
+    return found.withColumn("_one", F.lit(1)).join(total.withColumn("_one", F.lit(1)), "_one").drop("_one")
+
+
 def approx_quantile(
     df: DataFrame,
     by: Sequence[str],

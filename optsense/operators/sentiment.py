@@ -204,6 +204,29 @@ def enrich_quotes(
     return quotes.join(daily.select(*keys, *METRICS, "Market_Phase"), keys, "left")
 
 
+def group_daily_sentiment(
+    clean: DataFrame,
+    phases: DataFrame,
+    underlyings: DataFrame,
+    groups: Sequence[str] = ("ASSET_CLASS", "SECTOR"),
+    p: float = 0.95,
+) -> DataFrame:
+    """Daily sentiment pooled over the underlyings of each group (default: asset class, sector).
+
+    Large trades are judged against each underlying's own call-size threshold, then quotes pool
+    into their group. The underlyings dimension (one row per symbol) is broadcast; quotes whose
+    symbol it lacks fall in the NULL group. Adds the group's quoting underlyings and quotes.
+    """
+    flagged = flag_large_trades(clean, BY_SYMBOL, p)
+    dims = underlyings.select(F.col("SYMBOL").alias("UNDERLYING_SYMBOL"), *groups)
+    tagged = flagged.join(F.broadcast(dims), "UNDERLYING_SYMBOL", "left")
+    daily = daily_indicators(
+        tagged, list(groups), [F.count_distinct("UNDERLYING_SYMBOL").alias("n_underlyings")]
+    )
+    out = label_market_phase(daily, phases)
+    return out.select(*groups, DATE, "n_underlyings", WEIGHT, *METRICS, "Market_Phase")
+
+
 ENRICHED_COLUMNS = [
     *CONTRACT_COLUMNS,
     "C_SIZE_NUM",

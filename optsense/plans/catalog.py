@@ -187,6 +187,12 @@ def market_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.daily_sentiment(_clean(spark, data_dir), _phases(spark, data_dir), by=())
 
 
+def sector_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment pooled per asset class and sector of the underlyings."""
+    underlyings = tables.scan_underlyings(spark, f"{data_dir.rstrip('/')}/underlyings.parquet")
+    return sentiment.group_daily_sentiment(_clean(spark, data_dir), _phases(spark, data_dir), underlyings)
+
+
 def enrich_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     e = sentiment.enrich_quotes(_clean(spark, data_dir), _phases(spark, data_dir))
     return e.select(*sentiment.ENRICHED_COLUMNS)

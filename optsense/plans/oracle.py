@@ -339,6 +339,18 @@ SELECT UNDERLYING_SYMBOL, QUOTE_DATE, count(*) AS n_quotes, sum(CAST(C_VOLUME AS
   sum(CAST(P_VOLUME AS DOUBLE)) / nullif(sum(CAST(C_VOLUME AS DOUBLE)), 0) AS Put_Call_Ratio
 FROM clean GROUP BY UNDERLYING_SYMBOL, QUOTE_DATE"""
 
+SECTOR_DAILY_SENTIMENT = f"""WITH {_FLAGGED},
+tagged AS (SELECT f.*, u.ASSET_CLASS, u.SECTOR FROM flagged f
+  LEFT JOIN underlyings u ON u.SYMBOL = f.UNDERLYING_SYMBOL),
+daily AS (
+  SELECT ASSET_CLASS, SECTOR, QUOTE_DATE, count(DISTINCT UNDERLYING_SYMBOL) AS n_underlyings,
+    count(*) AS n_quotes,
+    sum(CAST(P_VOLUME AS DOUBLE)) / nullif(sum(CAST(C_VOLUME AS DOUBLE)), 0) AS Put_Call_Ratio,
+    avg({_SPREAD}) AS IV_Proxy,
+    CAST(sum(IsLargeTrade) AS DOUBLE) / count(*) AS LTF_Ratio
+  FROM tagged GROUP BY ASSET_CLASS, SECTOR, QUOTE_DATE)
+SELECT d.*, {_phase('d.QUOTE_DATE')} AS Market_Phase FROM daily d"""
+
 # Query name -> reference SQL. Several queries return the same table as another one.
 ORACLE_SQL: dict[str, str] = {
     "scan_quotes": SCAN_QUOTES,
@@ -388,4 +400,5 @@ ORACLE_SQL: dict[str, str] = {
     "quarantine_invalid_quotes": QUARANTINE_INVALID_QUOTES,
     "quote_validation_report": QUOTE_VALIDATION_REPORT,
     "stream_daily_volumes": STREAM_DAILY_VOLUMES,
+    "sector_daily_sentiment": SECTOR_DAILY_SENTIMENT,
 }
