@@ -10,6 +10,7 @@ a 3 x 3 covariance, k centres) are the only values brought to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -151,24 +152,36 @@ def _cluster_stats(df: DataFrame, cluster: str, vectors: Sequence[Sequence[str]]
 
 
 def _silhouette_expr(cluster: str, vector: Sequence[str], stats: list, v: int) -> Column | None:
-    """Per-row silhouette from cluster sums: distances to a whole cluster in one expression."""
-    if len(stats) < 2:
+    """Per-row silhouette from cluster sums: distances to a whole cluster in one expression.
+
+    The k total distances are built once per row as an array; the own cluster is looked up by
+    position and the nearest other cluster is the array minimum over the rest.
+    """
+    k = len(stats)
+    if k < 2:
         return None
     sq = sum((F.col(c) * F.col(c) for c in vector), F.lit(0.0))
-    totals = {}
-    for r in stats:
-        dot = sum((F.col(c) * F.lit(float(r[f"_s{v}_{i}"])) for i, c in enumerate(vector)), F.lit(0.0))
-        total = F.lit(float(r["_n"])) * sq - 2 * dot + F.lit(float(r[f"_q{v}"]))
-        totals[r[cluster]] = (total, float(r["_n"]))
-    own_total = F.lit(None).cast("double")
-    own_n = F.lit(None).cast("double")
-    for key, (t, n) in totals.items():
-        own_total = F.when(F.col(cluster) == F.lit(key), t).otherwise(own_total)
-        own_n = F.when(F.col(cluster) == F.lit(key), F.lit(n)).otherwise(own_n)
-    b = F.least(*[F.when(F.col(cluster) != F.lit(key), t / F.lit(n)) for key, (t, n) in totals.items()])
-    a = own_total / (own_n - 1)
+    totals = F.array(
+        *[
+            F.lit(float(r["_n"])) * sq
+            - 2 * sum((F.col(c) * F.lit(float(r[f"_s{v}_{i}"])) for i, c in enumerate(vector)), F.lit(0.0))
+            + F.lit(float(r[f"_q{v}"]))
+            for r in stats
+        ]
+    )
+    sizes = F.array(*[F.lit(float(r["_n"])) for r in stats])
+    own = F.array_position(F.array(*[F.lit(r[cluster]) for r in stats]), F.col(cluster)).cast("int")
+    own_n = F.element_at(sizes, own)
+    a = F.element_at(F.col("_tot"), own) / (own_n - 1)
+    b = F.array_min(
+        F.transform(
+            F.sequence(F.lit(1), F.lit(k)),
+            lambda i: F.when(i != own, F.element_at(F.col("_tot"), i) / F.element_at(sizes, i)),
+        )
+    )
     denom = F.greatest(a, b)
-    return F.when(own_n <= 1, F.lit(0.0)).when(denom <= 0, F.lit(0.0)).otherwise((b - a) / denom)
+    score = F.when(own_n <= 1, F.lit(0.0)).when(denom <= 0, F.lit(0.0)).otherwise((b - a) / denom)
+    return totals, score
 
 
 def _wcss_expr(cluster: str, vector: Sequence[str], stats: list, v: int) -> Column:
@@ -200,13 +213,19 @@ def cluster_quality(
     vectors = [list(v) for v in silhouette_vectors] + ([list(wcss_vector)] if wcss_vector else [])
     stats = _cluster_stats(df, cluster, vectors, weight)
     w = _w(weight)
+    rows = df.filter(F.col(cluster).isNotNull())
     aggs = []
     for v, vector in enumerate(silhouette_vectors):
-        s = _silhouette_expr(cluster, vector, stats, v)
-        aggs.append((F.sum(w * s) / F.sum(w)) if s is not None else F.lit(None).cast("double"))
+        built = _silhouette_expr(cluster, vector, stats, v)
+        if built is None:
+            aggs.append(F.lit(None).cast("double"))
+            continue
+        totals, score = built
+        rows = rows.withColumn("_tot", totals).withColumn(f"_sil{v}", score).drop("_tot")
+        aggs.append(F.sum(w * F.col(f"_sil{v}")) / F.sum(w))
     if wcss_vector:
         aggs.append(F.sum(w * _wcss_expr(cluster, wcss_vector, stats, len(vectors) - 1)))
-    row = df.filter(F.col(cluster).isNotNull()).agg(*[a.alias(f"_r{i}") for i, a in enumerate(aggs)]).first()
+    row = rows.agg(*[a.alias(f"_r{i}") for i, a in enumerate(aggs)]).first()
     values = [row[f"_r{i}"] for i in range(len(aggs))]
     sil = values[: len(silhouette_vectors)]
     wc = (float(values[-1] or 0.0) if stats else 0.0) if wcss_vector else None
@@ -261,17 +280,27 @@ def kmeans_sweep(
     ks: Sequence[int] = range(2, 11),
     seed: int = 1,
     weight: str | None = WEIGHT,
+    parallelism: int = 4,
 ) -> DataFrame:
-    """One row per k: silhouette over the unscaled metrics, over the PCs, and the fit's WCSS."""
+    """One row per k: silhouette over the unscaled metrics, over the PCs, and the fit's WCSS.
+
+    The fits are independent, so up to ``parallelism`` run at once (as Spark ML's own model
+    selection does); each k keeps its seed, so the result does not depend on the order.
+    """
     projected = cut_lineage(projected)
-    rows = []
-    for k in ks:
+
+    def score(k: int) -> tuple:
         assigned, _ = kmeans_regimes(projected, k, seed, weight)
         # Short lineage (a model transform over a checkpoint): cached, not checkpointed.
         assigned = assigned.persist()
-        (sil_raw, sil_pca), total = cluster_quality(assigned, "prediction", [METRICS, PCS], PCS, weight)
-        assigned.unpersist()
-        rows.append((int(k), sil_raw, sil_pca, total))
+        try:
+            (sil_raw, sil_pca), total = cluster_quality(assigned, "prediction", [METRICS, PCS], PCS, weight)
+        finally:
+            assigned.unpersist()
+        return (int(k), sil_raw, sil_pca, total)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(score, list(ks)))
     return projected.sparkSession.createDataFrame(
         rows, "k int, silhouette double, silhouette_pca double, wcss double"
     )
