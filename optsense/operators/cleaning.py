@@ -2,7 +2,7 @@
 
 A clean quote has a quote date, both bids, both asks and both volumes (none NULL or NaN) and
 four non-negative prices. Nothing else is checked: zero or crossed prices, zero volumes, bad
-size strings and missing Greeks stay, as the analysis expects.
+size strings and missing Greeks stay; later steps decide how to treat them.
 """
 
 from __future__ import annotations

@@ -144,7 +144,7 @@ def regime_clustering_job(
 ) -> JobResult:
     """Quotes to standardised, PCA-projected sentiment, a k-means sweep and written assignments.
 
-    ``k`` picks the fit whose assignment is written (the analysis wrote its last fit, k = 10).
+    ``k`` picks the fit whose assignment is written (default 10, the last k of the sweep).
     """
     clean, days, report = _model_days(spark, quotes_path, phases_path)
     projected, pca = fit_regime_space(days)
