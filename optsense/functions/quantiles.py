@@ -58,6 +58,36 @@ def exact_quantile(
     )
 
 
+def flag_at_quantile(
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    p: float,
+    name: str,
+    weight: str | None = None,
+) -> DataFrame:
+    """Add ``name`` = 1 where ``value`` reaches its group's exact p-quantile, else 0.
+
+    The quantile (smallest v with at least p*n values <= v, a row counting ``weight`` times) is
+    ranked with windows over each group's rows, so the input is read once and never joined back.
+    Meant for daily tables, where a group holds one row per day and price: bounded by the
+    calendar, not by the number of quotes.
+    """
+    num, den = rank_fraction(p)
+    v = F.col(value)
+    usable = v.isNotNull() & ~F.isnan(v) if _is_fractional(df, value) else v.isNotNull()
+    w = F.when(usable, F.col(weight).cast("long") if weight else F.lit(1).cast("long"))
+    ordered = Window.partitionBy(*by).orderBy(v.asc_nulls_first()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    whole = Window.partitionBy(*by)
+    ranked = df.withColumn("_cum", F.sum(w).over(ordered)).withColumn("_tot", F.sum(w).over(whole))
+    reaches = usable & (F.col("_cum") * den >= F.col("_tot") * num)
+    marked = ranked.withColumn("_t", F.min(F.when(reaches, v)).over(whole))
+    flag = F.when(v >= F.col("_t"), F.lit(1)).otherwise(F.lit(0))
+    return marked.withColumn(name, flag).drop("_cum", "_tot", "_t")
+
+
 def _global_exact_quantile(hist: DataFrame, num: int, den: int, name: str, count_name: str) -> DataFrame:
     """The pooled quantile: rank the histogram with range-wise running totals, not one task."""
     from optsense.functions.running import running_totals

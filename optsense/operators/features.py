@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from optsense.functions.columns import as_double, relative_spread
 from optsense.operators.sentiment import (
     daily_indicators,
     flag_large_trades,
@@ -72,6 +73,60 @@ def daily_table(
     return label_market_phase(daily_indicators(flagged, by, _greek_aggs()), phases)
 
 
+def daily_price_rows(
+    clean: DataFrame,
+    phases: DataFrame,
+    by: Sequence[str] = BY_SYMBOL,
+    p: float = 0.95,
+    rel_err: float = 0.0,
+) -> DataFrame:
+    """One row per (group, day, underlying price) carrying the day's indicators, Greek means,
+    ``n_quotes`` and the price's return, from a single scan of the quotes (plus the threshold).
+
+    A first aggregate per (group, day, price) keeps additive partial sums. Day totals are then
+    window sums over the day's price rows, and ``prev_price`` a lag over the group's price rows,
+    so no join is needed. Both windows hold one group's days (bounded by the calendar), never its
+    quotes.
+    """
+    flagged = flag_large_trades(clean, by, p, rel_err)
+    price = F.col("UNDERLYING_LAST").cast("double").alias("UNDERLYING_LAST")
+    spread = relative_spread()
+    parts = [
+        F.sum(as_double("P_VOLUME")).alias("_put"),
+        F.sum(as_double("C_VOLUME")).alias("_call"),
+        F.sum(spread).alias("_spread"),
+        F.count(spread).alias("_spread_n"),
+        F.sum("IsLargeTrade").alias("_large"),
+        F.count(F.lit(1)).alias("_n"),
+    ]
+    for name, expr in GREEK_MEANS:
+        parts += [F.sum(F.expr(expr)).alias(f"_{name}"), F.count(F.expr(expr)).alias(f"_{name}_n")]
+    per_price = flagged.groupBy(*by, DATE, price).agg(*parts)
+    day = Window.partitionBy(*by, DATE)
+
+    def total(c: str):
+        return F.sum(c).over(day)
+
+    order = Window.partitionBy(*by).orderBy(F.col(DATE).asc(), F.col("UNDERLYING_LAST").asc_nulls_first())
+    rows = per_price.select(
+        *by,
+        DATE,
+        F.try_divide(total("_put"), total("_call")).alias("Put_Call_Ratio"),
+        F.try_divide(total("_spread"), total("_spread_n").cast("double")).alias("IV_Proxy"),
+        (total("_large") / total("_n")).cast("double").alias("LTF_Ratio"),
+        "UNDERLYING_LAST",
+        F.lag("UNDERLYING_LAST").over(order).alias("prev_price"),
+        *[
+            F.try_divide(total(f"_{name}"), total(f"_{name}_n").cast("double")).alias(name)
+            for name, _ in GREEK_MEANS
+        ],
+        total("_n").cast("long").alias(WEIGHT),
+    )
+    ret = F.try_divide(F.col("UNDERLYING_LAST") - F.col("prev_price"), F.col("prev_price"))
+    rows = rows.withColumn("daily_return", ret).withColumn("abs_return", F.abs("daily_return"))
+    return label_market_phase(rows, phases)
+
+
 def complete_rows(df: DataFrame) -> DataFrame:
     """Drop rows with a NULL in any column or a NaN in any floating column."""
     cond = F.lit(True)
@@ -96,9 +151,10 @@ def daily_features(
     day; each group's first price row always drops. A day with two prices gives two rows.
     """
     if daily is None:
-        daily = daily_table(clean, phases, by)
-    returns = daily_returns(daily_prices(clean, by), by)
-    joined = daily.join(returns, [*by, DATE], "inner")
+        joined = daily_price_rows(clean, phases, by)
+    else:
+        returns = daily_returns(daily_prices(clean, by), by)
+        joined = daily.join(returns, [*by, DATE], "inner")
     cols = [*by, *DAILY_FEATURE_COLUMNS[1:]] + ([WEIGHT] if keep_weight else [])
     return complete_rows(joined.select(*cols))
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from optsense.functions.quantiles import approx_quantile, exact_quantile
+from optsense.functions.quantiles import approx_quantile, exact_quantile, flag_at_quantile
 from optsense.schema import (
     BY_SYMBOL,
     CONTRACT_COLUMNS,
@@ -94,7 +94,7 @@ def label_high_stress_days(
     ``approx_high_stress_labels``).
     """
     if threshold is None:
-        threshold = _threshold(days, by, "IV_Proxy", p, 0.0, WEIGHT)
+        return flag_at_quantile(days, by, "IV_Proxy", p, "HighStress", weight=WEIGHT)
     return _label(days, threshold, by, "IV_Proxy", "HighStress")
 
 
@@ -105,6 +105,8 @@ def label_high_vol(
 
     Each daily row counts once; all years, the test year included, set the threshold.
     """
+    if rel_err <= 0:
+        return flag_at_quantile(features, by, "IV_Proxy", p, "HighVol")
     threshold = _threshold(features, by, "IV_Proxy", p, rel_err, None)
     return _label(features, threshold, by, "IV_Proxy", "HighVol")
 
