@@ -27,13 +27,16 @@ def _vector(df: DataFrame, columns: Sequence[str], name: str = "features") -> Da
     return VectorAssembler(inputCols=list(columns), outputCol=name, handleInvalid="error").transform(df)
 
 
-def fixed_layout(df: DataFrame, keys: Sequence[str], n: int | None = None) -> DataFrame:
-    """Hash-partition by ``keys`` and sort within partitions by every column.
+def fixed_layout(df: DataFrame, keys: Sequence[str] = (), n: int | None = None) -> DataFrame:
+    """A repeatable layout: ``n`` partitions, rows sorted within each by every column.
 
-    Seeded sampling inside model fits depends on layout and order; this makes both repeatable.
+    With ``keys`` rows are hash-partitioned by them (all rows of a key together); without, they
+    are dealt round-robin after a local sort, which keeps partitions even however many copies of
+    one row or key arrive. Seeded sampling inside model fits depends on layout and order, so a
+    fixed layout makes fits repeatable.
     """
-    parts = n or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    out = df.repartition(int(parts), *keys)
+    parts = int(n or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = df.repartition(parts, *keys) if keys else df.repartition(parts)
     sortable = [c for c in df.columns if df.schema[c].dataType.typeName() not in ("array", "vector", "map", "struct")]
     return out.sortWithinPartitions(*sortable)
 
@@ -110,7 +113,7 @@ def forest_stress(
     trees: int = 300,
     depth: int = 10,
     seed: int = 42,
-    layout_keys: Sequence[str] = ("UNDERLYING_SYMBOL", DATE, "EXPIRE_DATE", "STRIKE"),
+    layout_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Random forest on unscaled quote-level features (Gini, bootstrap). Returns scored test rows."""
     rf = RandomForestClassifier(

@@ -71,6 +71,7 @@ def flag_large_trades(
     p: float = 0.95,
     rel_err: float = 0.0,
     thresholds: DataFrame | None = None,
+    keep_threshold: bool = False,
 ) -> DataFrame:
     """Add parsed sizes and ``IsLargeTrade``: 1 when either side is above the group's threshold.
 
@@ -84,9 +85,8 @@ def flag_large_trades(
     joined = _join_small(sized, thresholds.select(*by, "threshold"), by)
     t = F.col("threshold")
     large = t.isNotNull() & ((F.col("C_SIZE_NUM") > t) | (F.col("P_SIZE_NUM") > t))
-    return joined.withColumn(
-        "IsLargeTrade", F.when(large, F.lit(1)).otherwise(F.lit(0))
-    ).drop("threshold")
+    out = joined.withColumn("IsLargeTrade", F.when(large, F.lit(1)).otherwise(F.lit(0)))
+    return out if keep_threshold else out.drop("threshold")
 
 
 def daily_indicators(
@@ -187,21 +187,29 @@ def enrich_quotes(
 ) -> DataFrame:
     """Every clean quote with its sizes, large-trade flag and its day's indicators and phase.
 
-    The row count equals the clean-quote count. The join is left to the adaptive planner: the
-    daily side is broadcast when its runtime size is small and shuffled (with skew splitting)
-    otherwise. ``extra`` keeps further quote columns (features of the quote-level models).
+    The row count equals the clean-quote count. The daily aggregate carries each group's
+    call-size threshold, so the quote side flags large trades after the join and the threshold
+    is computed once. The join is left to the adaptive planner: the daily side is broadcast when
+    its runtime size is small and shuffled (with skew splitting) otherwise. ``extra`` keeps
+    further quote columns (features of the quote-level models).
     """
-    flagged = flag_large_trades(clean, by, p, rel_err)
-    if daily is None:
-        daily = label_market_phase(daily_indicators(flagged, by), phases)
     keys = [*by, DATE]
-    quotes = flagged.select(
-        *dict.fromkeys([*CONTRACT_COLUMNS, *by, *extra]),
-        "C_SIZE_NUM",
-        "P_SIZE_NUM",
-        "IsLargeTrade",
+    quotes = with_sizes(clean).select(
+        *dict.fromkeys([*CONTRACT_COLUMNS, *by, *extra]), "C_SIZE_NUM", "P_SIZE_NUM"
     )
-    return quotes.join(daily.select(*keys, *METRICS, "Market_Phase"), keys, "left")
+    if daily is None:
+        flagged = flag_large_trades(clean, by, p, rel_err, keep_threshold=True)
+        carried = [F.max("threshold").alias("_threshold")]
+        daily = label_market_phase(daily_indicators(flagged, by, carried), phases)
+        joined = quotes.join(daily.select(*keys, *METRICS, "Market_Phase", "_threshold"), keys, "left")
+        t = F.col("_threshold")
+        large = t.isNotNull() & ((F.col("C_SIZE_NUM") > t) | (F.col("P_SIZE_NUM") > t))
+        flag = F.when(large, F.lit(1)).otherwise(F.lit(0))
+        return joined.withColumn("IsLargeTrade", flag).drop("_threshold").select(
+            *quotes.columns, "IsLargeTrade", *METRICS, "Market_Phase"
+        )
+    flagged = flag_large_trades(clean, by, p, rel_err).select(*quotes.columns, "IsLargeTrade")
+    return flagged.join(daily.select(*keys, *METRICS, "Market_Phase"), keys, "left")
 
 
 def group_daily_sentiment(

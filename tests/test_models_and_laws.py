@@ -267,3 +267,13 @@ def test_labels_expand_to_every_quote(spark, small_dir):
     days = labels.model_days(catalog._weighted_daily(spark, small_dir))
     n_days_quotes = days.agg(F.sum("n_quotes")).first()[0]
     assert catalog.label_high_stress(spark, small_dir).count() == n_days_quotes
+
+
+def test_stress_forest_repeats(spark, small_dir):
+    first = catalog.forest_stress(spark, small_dir).toPandas()
+    second = catalog.forest_stress(spark, small_dir).toPandas()
+    assert first["probability"].between(0, 1).all()
+    key = [*CONTRACT_COLUMNS, "probability"]
+    a = first.sort_values(key).reset_index(drop=True)
+    b = second.sort_values(key).reset_index(drop=True)
+    assert np.allclose(a["probability"], b["probability"])
