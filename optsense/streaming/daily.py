@@ -10,9 +10,10 @@ folder. Late rows are accepted without a cut-off: they simply update their day.
   sums (per underlying, day and largest size) and call-size histogram to partial logs, then
   recomputes the sentiment of the underlyings the batch touched and upserts those rows.
 
-The output tables are upsert logs: every micro-batch writes the rows it changed to its own
-``batch_id=N`` folder in overwrite mode, so a batch replayed after a restart replaces its earlier
-attempt, and nothing is lost or doubled. ``current_rows`` reads the latest row per key.
+The output tables are upsert logs (``optsense.streaming.upserts``): every micro-batch writes the
+rows it changed to its own ``batch_id=N`` folder in overwrite mode, so a batch replayed after a
+restart replaces its earlier attempt and nothing is lost or doubled; periodic snapshots keep the
+reads of each batch bounded however long the stream runs.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from optsense.operators.cleaning import clean_quotes
 from optsense.operators.sentiment import label_market_phase, with_sizes
 from optsense.schema import BY_SYMBOL, DATE, METRICS, QUOTE_SCHEMA, SYMBOL
 from optsense.sources.tables import conform
+from optsense.streaming.upserts import UpsertLog
 
 
 def quote_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,21 +48,14 @@ def quote_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return conform(reader.parquet(source), QUOTE_SCHEMA)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row per key of an upsert log (the row from the highest batch)."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in (*keys, "batch_id")]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    """The current table of an upsert log written by these streams (latest row per key)."""
+    return UpsertLog(spark, path, keys, "latest").current()
 
 
-def _run(query_builder, checkpoint: str, process) -> None:
+def _run(query_builder, checkpoint: str, process, mode: str = "update") -> None:
     q = (
-        query_builder.writeStream.outputMode("update")
+        query_builder.writeStream.outputMode(mode)
         .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -78,6 +73,7 @@ def stream_daily_volumes(
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 16,
 ) -> DataFrame:
     """Run the volume stream over all available files and return the current totals.
 
@@ -91,11 +87,9 @@ def stream_daily_volumes(
         F.sum(as_double("P_VOLUME")).alias("put_volume"),
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, batch_id)
-
-    _run(totals, checkpoint, upsert)
-    cur = current_rows(spark, out, VOLUME_KEYS)
+    table = UpsertLog(spark, out, VOLUME_KEYS, "latest", compact_every)
+    _run(totals, checkpoint, lambda batch, batch_id: table.write(batch, batch_id))
+    cur = table.current()
     return cur.select(
         *VOLUME_KEYS,
         F.col("n_quotes").cast("long"),
@@ -146,32 +140,29 @@ def stream_daily_sentiment(
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 16,
 ) -> DataFrame:
     """Run the sentiment stream over all available files and return the current daily rows."""
     clean = clean_quotes(quote_stream(spark, quotes_path, max_files_per_trigger))
     by = list(BY_SYMBOL)
-    daily_log, hist_log, rows_log = f"{out}/partials_daily", f"{out}/partials_sizes", f"{out}/sentiment"
+    daily_log = UpsertLog(spark, f"{out}/partials_daily", [*by, DATE, "max_size"], "sum", compact_every)
+    size_log = UpsertLog(spark, f"{out}/partials_sizes", [*by, "C_SIZE_NUM"], "sum", compact_every)
+    rows_log = UpsertLog(spark, f"{out}/sentiment", [*by, DATE], "latest", compact_every)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         daily, hist = _partials(batch, by)
-        _write_batch(daily, daily_log, batch_id)
-        _write_batch(hist, hist_log, batch_id)
-        touched = spark.read.parquet(f"{daily_log}/batch_id={batch_id}").select(*by).distinct()
+        daily_log.write(daily, batch_id)
+        size_log.write(hist, batch_id)
+        written = spark.read.parquet(f"{daily_log.log_path}/batch_id={batch_id}")
         # Underlyings present in this batch: bounded by the underlyings dimension.
-        d_all = spark.read.parquet(daily_log).join(F.broadcast(touched), by, "left_semi")
-        h_all = spark.read.parquet(hist_log).join(F.broadcast(touched), by, "left_semi")
-        _write_batch(sentiment_from_partials(d_all, h_all, phases, by), rows_log, batch_id)
+        touched = F.broadcast(written.select(*by).distinct())
+        d_all = daily_log.state(batch_id).drop("batch_id").join(touched, by, "left_semi")
+        h_all = size_log.state(batch_id).drop("batch_id").join(touched, by, "left_semi")
+        rows_log.write(sentiment_from_partials(d_all, h_all, phases, by), batch_id)
 
-    # The stream only needs to deliver rows; foreachBatch does the aggregation per batch.
+    # The stream only delivers rows; foreachBatch aggregates each batch into the logs.
     passthrough = clean.select(
         *by, DATE, "C_SIZE", "P_SIZE", "C_BID", "C_ASK", "C_VOLUME", "P_VOLUME"
     )
-    q = (
-        passthrough.writeStream.outputMode("append")
-        .foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return current_rows(spark, rows_log, [*by, DATE]).select(*by, DATE, *METRICS, "Market_Phase")
+    _run(passthrough, checkpoint, process, mode="append")
+    return rows_log.current().select(*by, DATE, *METRICS, "Market_Phase")

@@ -38,13 +38,13 @@ def test_sentiment_stream_resumes_without_loss_or_doubles(spark, small_dir):
         spark.read.parquet(f"{src}/part{part}").coalesce(1).write.mode("append").parquet(landing)
     phases = scan_phases(spark, f"{small_dir}/market_phases.parquet")
     out, ckpt = f"{base}/out", f"{base}/ckpt"
-    first = streams.stream_daily_sentiment(spark, landing, phases, out, ckpt, max_files_per_trigger=1)
+    first = streams.stream_daily_sentiment(spark, landing, phases, out, ckpt, max_files_per_trigger=1, compact_every=2)
     expected = daily_sentiment(clean_quotes(scan_quotes(spark, f"{small_dir}/option_quotes.parquet")), phases)
     assert_same_rows(first, _rows(expected))
 
     # A re-delivered file arrives later: its rows count again, and earlier batches are not replayed.
     spark.read.parquet(f"{src}/part0").coalesce(1).write.mode("append").parquet(landing)
-    second = streams.stream_daily_sentiment(spark, landing, phases, out, ckpt, max_files_per_trigger=1)
+    second = streams.stream_daily_sentiment(spark, landing, phases, out, ckpt, max_files_per_trigger=1, compact_every=2)
     doubled = quotes.unionByName(spark.read.parquet(f"{src}/part0"))
     expected2 = daily_sentiment(clean_quotes(conform(doubled, QUOTE_SCHEMA)), phases)
     assert_same_rows(second, _rows(expected2))
@@ -64,3 +64,25 @@ def test_volume_stream_matches_batch_totals(spark, small_dir):
     # Rerunning with the same checkpoint finds nothing new and keeps the same table.
     again = streams.stream_daily_volumes(spark, f"{small_dir}/option_quotes.parquet", out, ckpt)
     assert_same_rows(again, _rows(expected))
+
+
+def test_upsert_log_snapshots_and_replays(spark):
+    from optsense.streaming.upserts import UpsertLog
+
+    base = tempfile.mkdtemp(prefix="log-")
+    sums = UpsertLog(spark, f"{base}/sums", ["k"], "sum", every=2)
+    latest = UpsertLog(spark, f"{base}/latest", ["k"], "latest", every=2)
+    batches = [[("a", 1.0), ("b", 2.0)], [("a", 3.0)], [("c", 5.0), ("a", 1.0)], [("b", 4.0)], [("c", 1.0)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k string, v double")
+        sums.write(df, i)
+        latest.write(df, i)
+        if i == 3:  # the same batch delivered again after a restart
+            sums.write(df, i)
+            latest.write(df, i)
+    got_sums = {r["k"]: r["v"] for r in sums.current().collect()}
+    got_latest = {r["k"]: r["v"] for r in latest.current().collect()}
+    assert got_sums == {"a": 5.0, "b": 6.0, "c": 6.0}
+    assert got_latest == {"a": 1.0, "b": 4.0, "c": 1.0}
+    mid = {r["k"]: r["v"] for r in sums.state(2).collect()}
+    assert mid == {"a": 5.0, "b": 2.0, "c": 5.0}
