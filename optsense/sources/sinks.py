@@ -49,11 +49,13 @@ def export_sorted_csv(df: DataFrame, path: str, order: Sequence[str]) -> str:
 
 
 def export_single_csv(df: DataFrame, path: str) -> str:
-    """Write a small table (a sample, a report) as exactly one headered CSV data file.
+    """Write a table (a sample, a report) as exactly one headered CSV data file.
 
-    The single file is the feature; keep this for tables that fit one task.
+    The single file is the feature, so one task writes it. ``repartition(1)`` (not
+    ``coalesce(1)``) keeps everything upstream (scan, cleaning, sampling) spread over all tasks
+    and moves only the rows to be written to that one writer.
     """
-    _csv(_text_safe(df).coalesce(1)).csv(path)
+    _csv(_text_safe(df).repartition(1)).csv(path)
     return path
 
 
