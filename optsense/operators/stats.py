@@ -26,8 +26,11 @@ def metric_rows(
     return base.unpivot([*keys, "w"], list(metrics), "metric", "value")
 
 
-def _moments(long: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Weighted count, mean, sample deviation, min and max of ``value`` per group."""
+def _moments(long: DataFrame, group: Sequence[str], extra: Sequence = ()) -> DataFrame:
+    """Weighted count, mean, sample deviation, min and max of ``value`` per group.
+
+    ``extra`` adds further aggregates to the same single aggregation.
+    """
     has = F.col("value").isNotNull()
     win = Window.partitionBy(*group)
     wv = F.when(has, F.col("w"))
@@ -40,6 +43,7 @@ def _moments(long: DataFrame, group: Sequence[str]) -> DataFrame:
         F.sum(wv * (F.col("value") - F.col("_mean")) ** 2).alias("_ss"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
+        *extra,
     )
     std = F.when(F.col("min") == F.col("max"), F.lit(0.0)).otherwise(
         F.sqrt(F.col("_ss") / (F.col("n") - 1))
@@ -56,10 +60,8 @@ def describe_metrics(
     """Per group and metric: n, mean, std (sample), min, interpolated quartiles and max."""
     long = metric_rows(daily, by, metrics, weight)
     group = [*by, "metric"]
-    quart = long.groupBy(*group).agg(
-        interpolated_quantiles(F.col("value"), [0.25, 0.5, 0.75], F.col("w")).alias("_q")
-    )
-    out = _moments(long, group).join(quart, group, "inner")
+    quartiles = interpolated_quantiles(F.col("value"), [0.25, 0.5, 0.75], F.col("w")).alias("_q")
+    out = _moments(long, group, [quartiles])
     return out.select(
         *group,
         "n",
@@ -162,11 +164,12 @@ def phase_box_stats(
     long = metric_rows(daily, [*by, "Market_Phase"], metrics, weight).filter(
         F.col("value").isNotNull()
     )
-    quart = long.groupBy(*group).agg(
-        interpolated_quantiles(F.col("value"), [0.25, 0.5, 0.75], F.col("w")).alias("_q")
-    )
-    quart = quart.select(
-        *group,
+    # Quartiles as a window aggregate over the group's rows (one row per day), so the fence
+    # counts below need no join back.
+    whole = Window.partitionBy(*group)
+    q = interpolated_quantiles(F.col("value"), [0.25, 0.5, 0.75], F.col("w")).over(whole)
+    ranked = long.withColumn("_q", q).select(
+        "*",
         F.col("_q")[0].alias("q1"),
         F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("q3"),
@@ -175,7 +178,7 @@ def phase_box_stats(
     lo = F.col("q1") - whisker * iqr
     hi = F.col("q3") + whisker * iqr
     v = F.col("value")
-    fenced = long.join(quart, group, "inner").groupBy(*group, "q1", "median", "q3").agg(
+    fenced = ranked.groupBy(*group, "q1", "median", "q3").agg(
         F.sum("w").cast("long").alias("n"),
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi, v)).alias("upper_whisker"),
