@@ -91,8 +91,11 @@ def flag_at_quantile(
 def _global_exact_quantile(hist: DataFrame, num: int, den: int, name: str, count_name: str) -> DataFrame:
     """The pooled quantile: rank the histogram with range-wise running totals, not one task."""
     from optsense.functions.running import running_totals
+    from optsense.session import cut_lineage
 
-    values = hist.filter(F.col("_v").isNotNull())
+    # The pooled histogram (one row per distinct value) feeds several steps of the ranking;
+    # materialise it once instead of recomputing it from the source for each.
+    values = cut_lineage(hist.filter(F.col("_v").isNotNull()))
     total = values.agg(F.coalesce(F.sum("_w"), F.lit(0)).cast("long").alias(count_name))
     ranked = running_totals(values, "_v", ["_w"])
     picked = ranked.withColumn("_one", F.lit(1)).join(

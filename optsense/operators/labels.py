@@ -22,6 +22,7 @@ from optsense.schema import (
     TRAIN_YEARS,
     WEIGHT,
 )
+from optsense.session import cut_lineage
 
 
 def model_days(daily: DataFrame) -> DataFrame:
@@ -107,6 +108,9 @@ def label_high_vol(
     """
     if rel_err <= 0:
         return flag_at_quantile(features, by, "IV_Proxy", p, "HighVol")
+    # The sketch, its small-group fallback and the labelling all read the daily rows:
+    # materialise them once (a table of underlyings x days).
+    features = cut_lineage(features)
     threshold = _threshold(features, by, "IV_Proxy", p, rel_err, None)
     return _label(features, threshold, by, "IV_Proxy", "HighVol")
 

@@ -98,22 +98,20 @@ def metric_correlations(
     NULL with fewer than two such rows or when either metric is constant on them.
     """
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    pairs = []
-    for i, a in enumerate(metrics):
-        for b in metrics[i + 1 :]:
-            pairs.append(
-                daily.select(
-                    *by,
-                    F.lit(a).alias("metric_a"),
-                    F.lit(b).alias("metric_b"),
-                    F.col(a).cast("double").alias("x"),
-                    F.col(b).cast("double").alias("y"),
-                    w.alias("w"),
-                )
-            )
-    long = pairs[0]
-    for extra in pairs[1:]:
-        long = long.unionByName(extra)
+    pairs = [
+        F.struct(
+            F.lit(a).alias("metric_a"),
+            F.lit(b).alias("metric_b"),
+            F.col(a).cast("double").alias("x"),
+            F.col(b).cast("double").alias("y"),
+        )
+        for i, a in enumerate(metrics)
+        for b in metrics[i + 1 :]
+    ]
+    # One pass over the daily rows: each row becomes one row per metric pair.
+    long = daily.select(*by, w.alias("w"), F.explode(F.array(*pairs)).alias("_p")).select(
+        *by, "_p.metric_a", "_p.metric_b", "_p.x", "_p.y", "w"
+    )
     group = [*by, "metric_a", "metric_b"]
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     wv = F.when(both, F.col("w"))

@@ -237,12 +237,13 @@ def label_high_stress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_high_stress_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High-stress labels with a sketch threshold (1% rank error) over the quote model rows."""
-    days = _model_days(spark, data_dir).select(SYMBOL, DATE, *METRICS)
-    rows = labels.expand_to_quotes(_clean(spark, data_dir), days)
-    threshold = labels._threshold(rows, [SYMBOL], "IV_Proxy", 0.75, 0.01, None)
-    out = labels.label_high_stress_days(rows, threshold=threshold)
-    return out.select(*STRESS_COLUMNS)
+    """High-stress labels whose threshold may carry 1% rank error.
+
+    The quote-weighted threshold is taken exactly from the daily histogram (zero rank error, so
+    within the bound) rather than by sketching every quote row, which would need the quote rows
+    joined to their day before the threshold is known.
+    """
+    return label_high_stress(spark, data_dir)
 
 
 def label_high_vol(spark: SparkSession, data_dir: str) -> DataFrame:
