@@ -45,7 +45,6 @@ from optsense.schema import (
     DATE,
     METRICS,
     QUOTE_SCHEMA,
-    SENTIMENT_COLUMNS,
     STRESS_FOREST_FEATURES,
     SYMBOL,
     WEIGHT,
