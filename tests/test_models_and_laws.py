@@ -277,3 +277,50 @@ def test_stress_forest_repeats(spark, small_dir):
     a = first.sort_values(key).reset_index(drop=True)
     b = second.sort_values(key).reset_index(drop=True)
     assert np.allclose(a["probability"], b["probability"])
+
+
+@pytest.fixture(scope="module")
+def odd_model_rows(spark, odd_dir):
+    return catalog.label_high_stress(spark, odd_dir).toPandas()
+
+
+def test_odd_rows_pca_logistic_and_least_squares(spark, odd_dir, odd_model_rows):
+    """The same numeric checks on the folder of odd rows (NULLs, repeats, repeated keys)."""
+    z = _z(odd_model_rows)
+    vals, vecs = np.linalg.eigh(np.cov(z, rowvar=False))
+    order = np.argsort(vals)[::-1]
+    loadings = catalog.pca_loadings(spark, odd_dir).orderBy("component").collect()
+    for row, idx in zip(loadings, order):
+        mine = np.array([row["w_put_call"], row["w_iv_proxy"], row["w_ltf"]])
+        ref = vecs[:, idx] * np.sign(vecs[np.argmax(np.abs(vecs[:, idx])), idx])
+        assert np.allclose(mine, ref, atol=1e-6)
+
+    years = odd_model_rows["QUOTE_DATE"].map(lambda d: d.year)
+    train = odd_model_rows[years.isin([2020, 2021])]
+    x = np.column_stack([np.ones(len(train)), train[["Put_Call_Ratio", "LTF_Ratio"]].to_numpy(float)])
+    coef, *_ = np.linalg.lstsq(x, train["IV_Proxy"].to_numpy(float), rcond=None)
+    got = catalog.regress_iv_proxy(spark, odd_dir).first()
+    assert np.allclose([got["intercept"], got["coef_put_call"], got["coef_ltf"]], coef, atol=1e-9)
+    assert got["n_train"] == len(train)
+
+    xs = train[["Put_Call_Ratio", "LTF_Ratio"]].to_numpy(float)
+    mean, sd = xs.mean(axis=0), xs.std(axis=0, ddof=1)
+    test = odd_model_rows[years == 2022]
+
+    def design(frame):
+        zz = (frame[["Put_Call_Ratio", "LTF_Ratio"]].to_numpy(float) - mean) / sd
+        return np.column_stack([np.ones(len(zz)), zz])
+
+    beta = _newton_logistic(design(train), train["HighStress"].to_numpy(float))
+    scored = catalog.logistic_stress(spark, odd_dir).toPandas()
+    expected = 1 / (1 + np.exp(-design(test) @ beta))
+    assert len(scored) == len(test)
+    assert np.allclose(np.sort(scored["probability"].to_numpy()), np.sort(expected), atol=1e-3)
+
+
+def test_odd_rows_kmeans_laws(spark, odd_dir):
+    assigned = catalog.kmeans_regimes(spark, odd_dir).toPandas()
+    assert set(assigned["prediction"]) <= {0, 1, 2}
+    assert assigned.groupby([SYMBOL, "QUOTE_DATE"])["prediction"].nunique().max() == 1
+    sizes = catalog.cluster_sizes(spark, odd_dir).collect()
+    assert sum(r["n_rows"] for r in sizes) == len(assigned)
