@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
-from optsense.functions.columns import present
-from optsense.schema import DATE, PRICE_COLUMNS, REQUIRED_COLUMNS
+from optsense.functions.columns import parsed_size, present
+from optsense.schema import DATE, PRICE_COLUMNS, REQUIRED_COLUMNS, SYMBOL
 
 
 def normalize_quote_date(q: DataFrame, column: str = DATE) -> DataFrame:
@@ -124,3 +124,33 @@ def sample_quotes(q: DataFrame, fraction: float = 0.03, seed: int = 42) -> DataF
     The same input, seed and partition layout give the same sample.
     """
     return q.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def quote_validation_report(quotes: DataFrame) -> DataFrame:
+    """Per underlying: raw, clean and rejected counts, unreadable sizes and two-price days.
+
+    Two partial aggregates: per (underlying, day), then per underlying.
+    """
+    q = normalize_quote_date(quotes)
+    reason = rejection_reason(q)
+    clean = reason.isNull()
+    sized = q.withColumn("C_SIZE_NUM", parsed_size("C_SIZE")).withColumn(
+        "P_SIZE_NUM", parsed_size("P_SIZE")
+    )
+    price = F.when(clean, F.col("UNDERLYING_LAST"))
+    per_day = sized.groupBy(SYMBOL, DATE).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(clean).alias("clean_rows"),
+        F.count_if(reason == "incomplete").alias("incomplete_rows"),
+        F.count_if(reason == "negative_price").alias("negative_price_rows"),
+        F.count_if(clean & F.col("C_SIZE_NUM").isNull()).alias("bad_call_size"),
+        F.count_if(clean & F.col("P_SIZE_NUM").isNull()).alias("bad_put_size"),
+        F.min(price).alias("_lo"),
+        F.max(price).alias("_hi"),
+    )
+    two_prices = F.col("_lo").isNotNull() & (F.col("_lo") != F.col("_hi"))
+    counts = ["raw_rows", "clean_rows", "incomplete_rows", "negative_price_rows", "bad_call_size", "bad_put_size"]
+    return per_day.groupBy(SYMBOL).agg(
+        *[F.sum(c).cast("long").alias(c) for c in counts],
+        F.count_if(two_prices).cast("long").alias("multi_price_days"),
+    )

@@ -62,30 +62,37 @@ def scan_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_quote_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw quotes with the quote date coerced to a date (NULL when unreadable)."""
     return cleaning.normalize_quote_date(_quotes(spark, data_dir))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes with a date, both bids, both asks and both volumes present."""
     return cleaning.drop_incomplete(cleaning.normalize_quote_date(_quotes(spark, data_dir)))
 
 
 def filter_valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes whose call and put bids and asks are all non-negative."""
     return cleaning.filter_valid_prices(cleaning.normalize_quote_date(_quotes(spark, data_dir)))
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw quotes with the year and month of the quote date."""
     return cleaning.calendar_parts(cleaning.normalize_quote_date(_quotes(spark, data_dir)))
 
 
 def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete quotes with non-negative prices, plus year and month: every analysis's input."""
     return _clean(spark, data_dir)
 
 
 def clean_quote_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: stored rows and clean rows."""
     return cleaning.clean_quote_count(_quotes(spark, data_dir))
 
 
 def sample_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded 3% Bernoulli sample of clean quotes, for trial runs."""
     return cleaning.sample_quotes(_clean(spark, data_dir), 0.03, 42)
 
 
@@ -98,59 +105,37 @@ def quarantine_invalid_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment_quality_report(_quotes(spark, data_dir))
-
-
-def sentiment_quality_report(quotes: DataFrame) -> DataFrame:
-    """Per underlying: raw, clean and rejected counts, unreadable sizes and two-price days.
-
-    Two partial aggregates: per (underlying, day), then per underlying.
-    """
-    q = cleaning.normalize_quote_date(quotes)
-    reason = cleaning.rejection_reason(q)
-    clean = reason.isNull()
-    sized = sentiment.with_sizes(q)
-    price = F.when(clean, F.col("UNDERLYING_LAST"))
-    per_day = sized.groupBy(SYMBOL, DATE).agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(clean).alias("clean_rows"),
-        F.count_if(reason == "incomplete").alias("incomplete_rows"),
-        F.count_if(reason == "negative_price").alias("negative_price_rows"),
-        F.count_if(clean & F.col("C_SIZE_NUM").isNull()).alias("bad_call_size"),
-        F.count_if(clean & F.col("P_SIZE_NUM").isNull()).alias("bad_put_size"),
-        F.min(price).alias("_lo"),
-        F.max(price).alias("_hi"),
-    )
-    two_prices = F.col("_lo").isNotNull() & (F.col("_lo") != F.col("_hi"))
-    counts = ["raw_rows", "clean_rows", "incomplete_rows", "negative_price_rows", "bad_call_size", "bad_put_size"]
-    return per_day.groupBy(SYMBOL).agg(
-        *[F.sum(c).cast("long").alias(c) for c in counts],
-        F.count_if(two_prices).cast("long").alias("multi_price_days"),
-    )
+    """Per underlying: raw, clean and rejected counts, unreadable sizes and two-price days."""
+    return cleaning.quote_validation_report(_quotes(spark, data_dir))
 
 
 # Quote-level derived columns ----------------------------------------------------------------
 
 
 def relative_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean quote, the call mid price and the spread relative to it."""
     s = sentiment.with_spread(_clean(spark, data_dir))
     return s.select(*CONTRACT_COLUMNS, "C_BID", "C_ASK", "MidPrice", "Rel_Spread")
 
 
 def parse_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean quote, call and put trade sizes parsed from ``bid x ask`` text."""
     s = sentiment.with_sizes(_clean(spark, data_dir))
     return s.select(*CONTRACT_COLUMNS, "C_SIZE", "P_SIZE", "C_SIZE_NUM", "P_SIZE_NUM")
 
 
 def call_size_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per underlying, the exact 95th-percentile call size that defines a large trade."""
     return sentiment.call_size_threshold(_clean(spark, data_dir))
 
 
 def approx_call_size_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per underlying, the 95th-percentile call size within 1% rank error."""
     return sentiment.call_size_threshold(_clean(spark, data_dir), rel_err=0.01)
 
 
 def flag_large_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean quote, parsed sizes and whether either side exceeds the underlying's threshold."""
     f = sentiment.flag_large_trades(_clean(spark, data_dir))
     return f.select(*CONTRACT_COLUMNS, "C_SIZE_NUM", "P_SIZE_NUM", "IsLargeTrade")
 
@@ -159,18 +144,22 @@ def flag_large_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def put_call_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per underlying and day, total put volume over total call volume."""
     return sentiment.put_call_ratio(_clean(spark, data_dir))
 
 
 def iv_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per underlying and day, the mean relative call bid-ask spread (the volatility proxy)."""
     return sentiment.iv_proxy(_clean(spark, data_dir))
 
 
 def large_trade_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per underlying and day, the share of clean quotes flagged as large trades."""
     return sentiment.large_trade_ratio(_clean(spark, data_dir))
 
 
 def label_market_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct quote date with its market phase."""
     return sentiment.quote_days(_quotes(spark, data_dir), _phases(spark, data_dir))
 
 
@@ -180,10 +169,12 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sentiment_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment with each underlying's large-trade threshold taken within 1% rank error."""
     return sentiment.daily_sentiment(_clean(spark, data_dir), _phases(spark, data_dir), rel_err=0.01)
 
 
 def market_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment over all underlyings pooled, with one market-wide size threshold."""
     return sentiment.daily_sentiment(_clean(spark, data_dir), _phases(spark, data_dir), by=())
 
 
@@ -194,11 +185,13 @@ def sector_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean quote with its sizes, large-trade flag and its day's sentiment."""
     e = sentiment.enrich_quotes(_clean(spark, data_dir), _phases(spark, data_dir))
     return e.select(*sentiment.ENRICHED_COLUMNS)
 
 
 def order_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment in ascending date order, then by symbol."""
     return sentiment.order_by_date(daily_sentiment(spark, data_dir))
 
 
@@ -206,22 +199,27 @@ def order_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_greeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per underlying and day, nine means of call Greeks, contract terms, spreads and call volume."""
     return features.daily_greeks(_clean(spark, data_dir))
 
 
 def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct underlying prices per underlying and day among clean quotes."""
     return features.daily_prices(_clean(spark, data_dir))
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Previous observed price and simple return per underlying."""
     return features.daily_returns(features.daily_prices(_clean(spark, data_dir)))
 
 
 def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete daily feature rows: sentiment, returns and Greek means."""
     return features.daily_features(_clean(spark, data_dir), _phases(spark, data_dir))
 
 
 def repartition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily features laid out in five partitions, each date in one, for repeatable fits."""
     return features.repartition_by_date(daily_features(spark, data_dir), 5)
 
 
@@ -231,6 +229,7 @@ STRESS_COLUMNS = [*CONTRACT_COLUMNS, *METRICS, "HighStress"]
 
 
 def label_high_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote model rows labelled high-stress at the underlying's quote-weighted 75th percentile."""
     days = labels.label_high_stress_days(_model_days(spark, data_dir))
     rows = labels.expand_to_quotes(_clean(spark, data_dir), days.select(SYMBOL, DATE, *METRICS, "HighStress"))
     return rows.select(*STRESS_COLUMNS)
@@ -247,20 +246,24 @@ def approx_high_stress_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_high_vol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete daily rows labelled high-volatility at the underlying's 75th percentile."""
     return labels.label_high_vol(daily_features(spark, data_dir))
 
 
 def approx_high_vol_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-volatility labels with the threshold taken within 1% rank error."""
     out = labels.label_high_vol(daily_features(spark, data_dir), rel_err=0.01)
     return out.select(SYMBOL, DATE, "UNDERLYING_LAST", "IV_Proxy", "HighVol")
 
 
 def split_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled daily rows split into 2020-2021 train and 2022 test."""
     out = labels.split_by_year(label_high_vol(spark, data_dir))
     return out.select(SYMBOL, DATE, "UNDERLYING_LAST", "HighVol", "split")
 
 
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote model rows split 80/20 at random (seed 42) for the spread regression."""
     drawn = labels.split_random(_clean(spark, data_dir).select(*CONTRACT_COLUMNS), 0.2, 42)
     days = _model_days(spark, data_dir).select(SYMBOL, DATE, *METRICS)
     rows = labels.expand_to_quotes(drawn, days, extra=["split"])
@@ -279,6 +282,7 @@ def reload_exported_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_enriched_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched quotes written as headered CSV and read back."""
     out = fresh_folder(spark, "enriched_quotes")
     sinks.export_csv(enrich_quotes(spark, data_dir), out)
     ddl = (
@@ -290,6 +294,7 @@ def export_enriched_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_sample_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 3% sample written as one headered CSV file and read back."""
     out = fresh_folder(spark, "quote_sample")
     sinks.export_single_csv(sample_quotes(spark, data_dir), out)
     return tables.read_csv_typed(spark, out, jobs.SAMPLE_DDL)
@@ -299,22 +304,27 @@ def export_sample_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote-weighted summary statistics of the three metrics per underlying."""
     return stats.describe_metrics(_weighted_daily(spark, data_dir))
 
 
 def phase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote-weighted mean, deviation, minimum and maximum per underlying, phase and metric."""
     return stats.phase_summary(_weighted_daily(spark, data_dir))
 
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote-weighted Pearson correlation of each metric pair per underlying."""
     return stats.metric_correlations(_weighted_daily(spark, data_dir))
 
 
 def phase_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's metric values with their phase: line-chart data."""
     return stats.phase_series(daily_sentiment(spark, data_dir))
 
 
 def phase_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts per underlying, phase and metric: box-plot data."""
     return stats.phase_box_stats(_weighted_daily(spark, data_dir))
 
 
@@ -322,6 +332,7 @@ def phase_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote model rows with their three metrics packed into an ordered vector."""
     days = regimes.assemble_features(_model_days(spark, data_dir)).select(SYMBOL, DATE, "features")
     return labels.expand_to_quotes(_clean(spark, data_dir), days).select(*CONTRACT_COLUMNS, "features")
 
@@ -332,6 +343,7 @@ def _scaler(spark: SparkSession, data_dir: str):
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote model rows with their metrics centred and scaled over all rows."""
     days, scaler = _scaler(spark, data_dir)
     scaled = scaler.transform(days).select(SYMBOL, DATE, "scaled")
     return labels.expand_to_quotes(_clean(spark, data_dir), scaled).select(*CONTRACT_COLUMNS, "scaled")
@@ -342,17 +354,20 @@ def _projected(spark: SparkSession, data_dir: str):
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote model rows projected onto the three principal components of the scaled metrics."""
     projected, _ = _projected(spark, data_dir)
     days = projected.select(SYMBOL, DATE, *METRICS, *regimes.PCS)
     return labels.expand_to_quotes(_clean(spark, data_dir), days).select(*CONTRACT_COLUMNS, *METRICS, *regimes.PCS)
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three principal-component loadings of the scaled metrics."""
     _, pca = _projected(spark, data_dir)
     return pca.loadings(spark)
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variance share and running total per principal component."""
     _, pca = _projected(spark, data_dir)
     return pca.explained_variance(spark)
 
@@ -364,11 +379,13 @@ def _regimes(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
 
 def kmeans_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote model rows clustered into three regimes in principal-component space."""
     assigned = _regimes(spark, data_dir).select(SYMBOL, DATE, *METRICS, "prediction")
     return labels.expand_to_quotes(_clean(spark, data_dir), assigned).select(SYMBOL, DATE, *METRICS, "prediction")
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote model rows per k-means regime."""
     return regimes.cluster_sizes(_regimes(spark, data_dir))
 
 
@@ -380,12 +397,14 @@ def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wcss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-cluster sum of squares of the market phases taken as clusters."""
     projected, _ = _projected(spark, data_dir)
     value = regimes.wcss(projected, "Market_Phase", regimes.PCS)
     return spark.createDataFrame([(value,)], "wcss double")
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouettes and WCSS of k-means fits for k = 2 to 10: elbow and silhouette curves."""
     projected, _ = _projected(spark, data_dir)
     return regimes.kmeans_sweep(projected, range(2, 11), 1)
 
@@ -399,17 +418,20 @@ def _regression_parts(spark: SparkSession, data_dir: str):
 
 
 def regress_iv_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares of the spread proxy on put/call ratio and large-trade share (2020-2021)."""
     train, _ = _regression_parts(spark, data_dir)
     return models.regression_summary(models.regress_iv_proxy(train), train)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout (2022) R-squared and RMSE of the spread-proxy regression."""
     train, test = _regression_parts(spark, data_dir)
     model = models.regress_iv_proxy(train)
     return evaluation.regression_metrics(models.predict_regression(model, test), "IV_Proxy", weight=WEIGHT)
 
 
 def logistic_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpenalised logistic model of high stress on two scaled features; 2022 predictions."""
     days = cut_lineage(labels.label_high_stress_days(_model_days(spark, data_dir)))
     train, test = labels.train_test(days)
     scored = cut_lineage(models.logistic_stress(train, test))
@@ -420,6 +442,7 @@ def logistic_stress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """300-tree forest for high stress on eight quote-level features; 2022 predictions."""
     rows = jobs.stress_forest_rows(_clean(spark, data_dir), cut_lineage(_model_days(spark, data_dir)))
     train, test = labels.train_test(cut_lineage(rows))
     scored = models.forest_stress(train, test)
@@ -434,11 +457,13 @@ def _high_vol_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_high_vol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """200-tree forest for high-volatility days on fourteen daily features; 2022 predictions."""
     scored = _high_vol_scored(spark, data_dir)
     return scored.select(SYMBOL, DATE, "UNDERLYING_LAST", "HighVol", "prediction", "probability")
 
 
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high-volatility forest's predictions written as CSV (probability as a number) and read back."""
     out = fresh_folder(spark, "predictions")
     sinks.export_predictions(_high_vol_scored(spark, data_dir), out, "HighVol")
     ddl = "UNDERLYING_SYMBOL string, QUOTE_DATE date, HighVol int, prediction double, probability double"
@@ -446,6 +471,7 @@ def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_high_vol_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve and AUC of the high-volatility forest on its 2022 holdout."""
     return evaluation.roc_with_auc(_high_vol_scored(spark, data_dir), "HighVol", "probability")
 
 
@@ -456,6 +482,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and false positive rates of the put/call ratio as a stand-in score for high-volatility days."""
     scored = labels.split_by_year(label_high_vol(spark, data_dir)).filter(F.col("split") == "test")
     return evaluation.roc_curve(scored, "HighVol", "Put_Call_Ratio")
 
@@ -464,40 +491,48 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: raw quotes to a written, date-ordered daily sentiment table."""
     out = fresh_folder(spark, "daily_sentiment_job")
     return jobs.daily_sentiment_job(spark, quotes_path(data_dir), phases_path(data_dir), out).output
 
 
 def quote_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: clean quotes to a seeded 3% sample saved as one file."""
     return jobs.quote_sample_job(spark, quotes_path(data_dir), fresh_folder(spark, "quote_sample_job")).output
 
 
 def regime_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: PCA, a k-means sweep and written regime assignments."""
     out = fresh_folder(spark, "regime_clustering_job")
     return jobs.regime_clustering_job(spark, quotes_path(data_dir), phases_path(data_dir), out).output
 
 
 def stress_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: high-stress labels, a logistic model, written predictions and AUC."""
     out = fresh_folder(spark, "stress_logistic_job")
     return jobs.stress_logistic_job(spark, quotes_path(data_dir), phases_path(data_dir), out).output
 
 
 def stress_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: high-stress labels, a 300-tree forest, written predictions and AUC."""
     out = fresh_folder(spark, "stress_forest_job")
     return jobs.stress_forest_job(spark, quotes_path(data_dir), phases_path(data_dir), out).output
 
 
 def high_vol_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: daily features, high-volatility labels, a 200-tree forest and AUC."""
     out = fresh_folder(spark, "high_vol_forest_job")
     return jobs.high_vol_forest_job(spark, quotes_path(data_dir), phases_path(data_dir), out).output
 
 
 def sentiment_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: quote-weighted statistics and chart data, written out."""
     out = fresh_folder(spark, "sentiment_statistics_job")
     return jobs.sentiment_statistics_job(spark, quotes_path(data_dir), phases_path(data_dir), out).output
 
 
 def iv_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: random 80/20 split, least squares of the spread proxy, R-squared and RMSE."""
     out = fresh_folder(spark, "iv_regression_job")
     return jobs.iv_regression_job(spark, quotes_path(data_dir), phases_path(data_dir), out).output
 
@@ -506,11 +541,13 @@ def iv_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running call and put volume totals per underlying and day from a quote stream."""
     out = fresh_folder(spark, "stream_daily_volumes")
     return streams.stream_daily_volumes(spark, quotes_path(data_dir), f"{out}/table", f"{out}/checkpoint")
 
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment kept current while quotes arrive as a stream."""
     out = fresh_folder(spark, "stream_daily_sentiment")
     return streams.stream_daily_sentiment(
         spark, quotes_path(data_dir), _phases(spark, data_dir), f"{out}/table", f"{out}/checkpoint"
