@@ -59,8 +59,11 @@ def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in ("option_quotes", "market_phases", "underlyings"):
         path = f"{data_dir}/{name}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
