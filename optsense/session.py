@@ -41,3 +41,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Session settings sized for a quote table of ``input_bytes`` on ``total_cores`` cores.
+
+    - Scan splits of 512 MiB: Parquet column pruning reads a fraction of each split (a query
+      touches about 10 of 34 columns), so larger splits keep task counts manageable.
+    - Shuffle partitions sized for the widest shuffle, the quote side of quote-grain joins
+      (about a quarter of the input after pruning), at about 200 MiB each and at least two per
+      core; adaptive execution then coalesces the many small daily shuffles.
+    - Skew-join splitting on, so a hot (underlying, day) key is cut into several tasks, and a
+      64 MiB broadcast limit: daily tables and thresholds of a few million rows still broadcast.
+    """
+    if input_bytes <= 0 or total_cores <= 0:
+        raise ValueError("input size and core count must be positive")
+    mib = 1024 * 1024
+    widest = input_bytes // 4
+    partitions = max(2 * total_cores, -(-widest // (200 * mib)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(512 * mib),
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * mib),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * mib),
+    }
