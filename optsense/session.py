@@ -53,6 +53,8 @@ def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
       core; adaptive execution then coalesces the many small daily shuffles.
     - Skew-join splitting on, so a hot (underlying, day) key is cut into several tasks, and a
       64 MiB broadcast limit: daily tables and thresholds of a few million rows still broadcast.
+    - Checkpoint cleaning on, so lineage cuts are removed from the shared folder once no
+      DataFrame refers to them (set before the session starts).
     """
     if input_bytes <= 0 or total_cores <= 0:
         raise ValueError("input size and core count must be positive")
@@ -67,4 +69,5 @@ def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * mib),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * mib),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
