@@ -250,11 +250,14 @@ def kmeans_regimes(
     seed: int = 1,
     weight: str | None = WEIGHT,
     vector: Sequence[str] = PCS,
-    max_iter: int = 20,
+    max_iter: int = 100,
 ) -> tuple[DataFrame, object]:
     """Fit k-means on the PC vectors; add ``prediction`` numbered by ascending pc1 of cluster means.
 
     Returns the assigned rows and the fitted model. Rows with equal vectors share a cluster.
+    The fit runs until the centres move less than Spark's default tolerance (at most
+    ``max_iter`` rounds), so rows end up nearest the mean of their own cluster; a fit that
+    converges within Spark's default 20 rounds is unchanged.
     """
     data = projected.withColumn("_vec", array_to_vector(F.array(*[F.col(c) for c in vector])))
     km = KMeans(k=k, seed=seed, featuresCol="_vec", predictionCol="_raw", maxIter=max_iter)
