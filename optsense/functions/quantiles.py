@@ -97,7 +97,7 @@ def _global_exact_quantile(hist: DataFrame, num: int, den: int, name: str, count
     # materialise it once instead of recomputing it from the source for each.
     values = cut_lineage(hist.filter(F.col("_v").isNotNull()))
     total = values.agg(F.coalesce(F.sum("_w"), F.lit(0)).cast("long").alias(count_name))
-    ranked = running_totals(values, "_v", ["_w"])
+    ranked = running_totals(values, "_v", ["_w"], known_rows=values.count())
     picked = ranked.withColumn("_one", F.lit(1)).join(
         F.broadcast(total.withColumn("_one", F.lit(1))), "_one"
     )

@@ -14,19 +14,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Up to this many rows, one ordered window (a single task) is cheaper than ranking by ranges.
+SINGLE_TASK_ROWS = 200_000
+
+
 def running_totals(
     df: DataFrame,
     order: str,
     columns: Sequence[str],
     descending: bool = False,
     ranges: int = 64,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Add ``cum_<c>`` for each column: its sum over rows at or before this row in ``order``.
 
-    ``df`` must hold one row per distinct ``order`` value (NULL keys are not allowed).
+    ``df`` must hold one row per distinct ``order`` value (NULL keys are not allowed). When
+    ``known_rows`` proves the input small (at most ``SINGLE_TASK_ROWS``), one ordered window does
+    it; otherwise, or when the size is unknown, rows are ranked range by range.
     """
     key = -F.col(order).cast("double") if descending else F.col(order).cast("double")
     keyed = df.withColumn("_key", key)
+    if known_rows is not None and known_rows <= SINGLE_TASK_ROWS:
+        upto = Window.orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return keyed.select(*df.columns, *[F.sum(c).over(upto).alias(f"cum_{c}") for c in columns])
     levels = [i / ranges for i in range(1, ranges)]
     cuts = keyed.agg(F.percentile_approx("_key", levels, 10 * ranges).alias("_cuts"))
     # One row of at most ``ranges - 1`` cut points: a bounded broadcast.

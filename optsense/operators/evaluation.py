@@ -28,7 +28,7 @@ def roc_points(
     """Per distinct score s: positives and negatives scoring exactly s and scoring >= s."""
     # One row per distinct score: materialise it once, since the ranking reads it three times.
     counts = cut_lineage(_score_counts(scored, label, score, weight))
-    return running_totals(counts, "threshold", ["pos", "neg"], descending=True)
+    return running_totals(counts, "threshold", ["pos", "neg"], descending=True, known_rows=counts.count())
 
 
 def _totals(points: DataFrame) -> DataFrame:
