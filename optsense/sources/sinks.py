@@ -59,11 +59,6 @@ def export_single_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def export_parquet(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 def positive_probability(scored: DataFrame, column: str = "probability") -> DataFrame:
     """Replace a class-probability vector with the class-1 probability as a double."""
     if scored.schema[column].dataType.typeName() in ("double", "float"):

@@ -64,6 +64,8 @@ def test_volume_stream_matches_batch_totals(spark, small_dir):
     # Rerunning with the same checkpoint finds nothing new and keeps the same table.
     again = streams.stream_daily_volumes(spark, f"{small_dir}/option_quotes.parquet", out, ckpt)
     assert_same_rows(again, _rows(expected))
+    table = streams.current_rows(spark, out, ["UNDERLYING_SYMBOL", "QUOTE_DATE"])
+    assert_same_rows(table, _rows(expected.drop("Put_Call_Ratio")))
 
 
 def test_upsert_log_snapshots_and_replays(spark):
