@@ -22,7 +22,9 @@ def hot_dir(spark, small_dir):
     quotes = spark.read.parquet(f"{small_dir}/option_quotes.parquet")
     hot = quotes.groupBy("UNDERLYING_SYMBOL").count().orderBy(F.desc("count")).first()[0]
     # Re-delivered copies of one underlying's rows, made up for the test to create a hot key.
-    copies = quotes.filter(F.col("UNDERLYING_SYMBOL") == hot).crossJoin(spark.range(20).withColumnRenamed("id", "_c"))
+    copies = quotes.filter(F.col("UNDERLYING_SYMBOL") == hot).withColumn(
+        "_c", F.explode(F.sequence(F.lit(1), F.lit(20)))
+    )
     skewed = quotes.unionByName(copies.drop("_c"))
     skewed.write.parquet(f"{folder}/option_quotes.parquet")
     shutil.copy(f"{small_dir}/market_phases.parquet", f"{folder}/market_phases.parquet")
