@@ -128,16 +128,31 @@ def approx_quantile(
     v = F.col(value)
     usable = v.isNotNull() & ~F.isnan(v) if _is_fractional(df, value) else v.isNotNull()
     accuracy = int(math.ceil(2.0 / rel_err))
-    sketch = df.groupBy(*by).agg(
-        F.percentile_approx(F.when(usable, v), p, accuracy).alias("_sketch"),
-        F.count(F.when(usable, v)).alias(count_name),
+    # One scan feeds both summaries: each row is tagged twice in-stream, tag 0 for the group's
+    # sketch and count, tag 1 for its (group, value) histogram.
+    tagged = df.select(*by, F.when(usable, v).alias("_v")).withColumn(
+        "_tag", F.explode(F.array(F.lit(0), F.lit(1)))
     )
-    exact = exact_quantile(df, by, value, p, name="_exact", count_name="_n")
+    key = F.when(F.col("_tag") == 1, F.col("_v")).alias("_hv")
+    summary = tagged.groupBy(*by, "_tag", key).agg(
+        F.percentile_approx(F.when(F.col("_tag") == 0, F.col("_v")), p, accuracy).alias("_sketch"),
+        F.count("_v").alias("_w"),
+    )
+    # Histogram-sized (one row per group and distinct value): materialised once, because the
+    # sketch and the exact branch would otherwise each prune it differently and rescan.
+    from optsense.session import cut_lineage
+
+    summary = cut_lineage(summary)
+    sketch = summary.filter(F.col("_tag") == 0).select(*by, "_sketch", F.col("_w").alias(count_name))
+    hist = summary.filter((F.col("_tag") == 1) & F.col("_hv").isNotNull()).select(
+        *by, F.col("_hv").alias("_hv"), "_w"
+    )
+    exact = exact_quantile(hist, by, "_hv", p, weight="_w", name="_exact", count_name="_n")
     keys = by or ["_k"]
     if not by:
         sketch = sketch.withColumn("_k", F.lit(1))
         exact = exact.withColumn("_k", F.lit(1))
-    joined = sketch.join(exact, keys, "inner")
+    joined = sketch.join(exact, keys, "left")
     chosen = F.when(F.col(count_name) >= accuracy, F.col("_sketch")).otherwise(F.col("_exact"))
     return joined.select(*by, chosen.alias(name), count_name)
 
