@@ -131,9 +131,16 @@ class Pca:
         return spark.createDataFrame(rows, "component int, variance_share double, cumulative double")
 
 
-def fit_regime_space(days: DataFrame, k: int = 3, weight: str | None = WEIGHT) -> tuple[DataFrame, Pca]:
-    """Standardise and PCA-project model days; returns the projected days (lineage cut) and the fit."""
-    days = cut_lineage(days)
+def fit_regime_space(
+    days: DataFrame, k: int = 3, weight: str | None = WEIGHT, materialize: bool = True
+) -> tuple[DataFrame, Pca]:
+    """Standardise and PCA-project model days; returns the projected days and the fit.
+
+    The fit reads the days twice, so they are checkpointed first unless the caller passes
+    ``materialize=False`` for days that already are.
+    """
+    if materialize:
+        days = cut_lineage(days)
     scaler = Standardizer.fit(days, METRICS, weight)
     pca = Pca(scaler, k)
     return pca.transform(days), pca
@@ -287,11 +294,10 @@ def kmeans_sweep(
 ) -> DataFrame:
     """One row per k: silhouette over the unscaled metrics, over the PCs, and the fit's WCSS.
 
-    The fits are independent, so up to ``parallelism`` run at once (as Spark ML's own model
+    ``projected`` should have a short lineage (such as ``fit_regime_space`` output over
+    checkpointed days): every fit and score reads it. The fits are independent, so up to ``parallelism`` run at once (as Spark ML's own model
     selection does); each k keeps its seed, so the result does not depend on the order.
     """
-    projected = cut_lineage(projected)
-
     def score(k: int) -> tuple:
         assigned, _ = kmeans_regimes(projected, k, seed, weight)
         # Short lineage (a model transform over a checkpoint): cached, not checkpointed.

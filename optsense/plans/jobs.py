@@ -146,7 +146,7 @@ def regime_clustering_job(
     ``k`` picks the fit whose assignment is written (default 10, the last k of the sweep).
     """
     clean, days, report = _model_days(spark, quotes_path, phases_path)
-    projected, pca = fit_regime_space(days)
+    projected, pca = fit_regime_space(days, materialize=False)
     shares = pca.explained_variance(spark).collect()
     for r in shares:
         report[f"variance_share_{r['component']}"] = r["variance_share"]
