@@ -43,6 +43,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared checkpoint folder and return the table read back.
+
+    Like ``cut_lineage`` it survives executor loss; besides, the planner sees the table's true
+    size, so it broadcasts a small side of a join before anything is shuffled.
+    """
+    folder = fresh_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
     """Session settings sized for a quote table of ``input_bytes`` on ``total_cores`` cores.
 
