@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from optsense.session import stored
 
 
-def _half_keys(words: Column, n: Column) -> Column:
+def _count(text: Column, char: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(char), F.lit("")))
+
+
+def _half_keys(line: str, n: str) -> Column:
     """Keys of which two lines that differ in one word share at least one.
 
     If the shorter line has ``t`` words, the edit leaves either its first half or its second half
     as it is. A line of ``n`` words may be the shorter or the longer one, so ``t`` is n or n - 1.
     """
     keys = []
-    for shorter in (n, n - 1):
-        half = F.floor(shorter / 2).cast("int")
-        keys.append(F.xxhash64(F.lit("start"), shorter, F.slice(words, F.lit(1), half)))
-        keys.append(F.xxhash64(F.lit("end"), shorter, F.slice(words, n - (shorter - half) + 1, shorter - half)))
+    for t in (n, f"({n} - 1)"):
+        keys.append(F.expr(f"xxhash64({t}, substring_index({line}, ' ', {t} div 2))"))
+        keys.append(F.expr(f"xxhash64(-{t}, substring_index({line}, ' ', {t} div 2 - {t}))"))
     return F.array(*keys)
 
 
@@ -42,6 +44,30 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def _variants(candidates: DataFrame) -> DataFrame:
+    """``variant`` keys of each line without its ``i``-th word, and at -1 of the whole line.
+
+    A sequence of words has the key of all its words and their places, joined by exclusive or. So
+    running keys from the left, of the words as they stand and moved up by one, give the key of
+    every variant without building its text.
+    """
+    running = "aggregate({}, array(0L), (seen, key) -> array_append(seen, seen[size(seen) - 1] ^ key))"
+    return (
+        candidates.withColumns({
+            "here": F.expr("transform(words, (word, i) -> xxhash64(word, i))"),
+            "moved": F.expr("transform(words, (word, i) -> xxhash64(word, i - 1))"),
+        })
+        .withColumns({"before": F.expr(running.format("here")), "after": F.expr(running.format("moved")), "n": F.size("words")})
+        .select(
+            "high", "low", "place",
+            F.posexplode(F.expr(
+                "concat(array(before[n] ^ n), transform(sequence(0, n - 1), i -> before[i] ^ after[n] ^ after[i + 1] ^ (n - 1)))"
+            )).alias("i", "variant"),
+        )
+        .withColumn("i", F.col("i") - 1)
+    )
+
+
 def _near_copies(candidates: DataFrame) -> DataFrame:
     """For each line its earliest near copy: ``high``, ``low``, ``earlier`` (a place).
 
@@ -50,41 +76,19 @@ def _near_copies(candidates: DataFrame) -> DataFrame:
     word, and a variant that equals a whole line by an inserted one. Each line meets only the
     earliest of such a group, never all others.
     """
-    of_line = W.partitionBy("high", "low")
-    before = of_line.orderBy("i").rowsBetween(W.unboundedPreceding, -1)
-    after = of_line.orderBy("i").rowsBetween(1, W.unboundedFollowing)
-    words = candidates.select("high", "low", "place", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
-    variants = stored(
-        words.withColumns({"here": F.xxhash64("word", "i"), "shifted": F.xxhash64("word", F.col("i") - 1)})
-        .select(
-            "high", "low", "place", "i", (F.col("n") - 1).alias("n"),
-            F.coalesce(F.bit_xor("here").over(before), F.lit(0)).bitwiseXOR(
-                F.coalesce(F.bit_xor("shifted").over(after), F.lit(0))
-            ).alias("variant"),
-        ),
-        "variants",
-    )
-    whole = stored(
-        words.groupBy("high", "low", "n").agg(F.bit_xor(F.xxhash64("word", "i")).alias("variant"), F.min("place").alias("whole_place")),
-        "whole-lines",
-    )
-    replaced = stored(
-        variants.groupBy("variant", "n", "i").agg(F.min("place").alias("earlier"), F.count("*").alias("members"))
-        .where("members > 1").drop("members"),
-        "replaced-words",
-    )
-    inserted = stored(
-        variants.join(whole.select("variant", "n"), ["variant", "n"], "left_semi")
-        .groupBy("variant", "n").agg(F.min("place").alias("earlier")),
-        "inserted-words",
+    variants = _variants(candidates)
+    met = (
+        variants.groupBy("variant").agg(F.min("high").alias("least"), F.max("high").alias("most"))
+        .where("least != most").select("variant")
     )
+    variants = stored(variants.join(stored(met, "shared-variants"), "variant", "left_semi"), "variants")
+    whole = variants.where("i = -1").select("variant", F.col("place").alias("earlier"))
+    earliest = stored(variants.groupBy("variant", "i").agg(F.min("place").alias("earlier")), "earliest")
+    inserted = earliest.where("i >= 0").groupBy("variant").agg(F.min("earlier").alias("earlier"))
     links = (
-        variants.join(replaced, ["variant", "n", "i"]).select("high", "low", "place", "earlier")
-        .unionByName(whole.join(inserted, ["variant", "n"]).select("high", "low", F.col("whole_place").alias("place"), "earlier"))
-        .unionByName(
-            variants.join(whole.select("variant", "n", F.col("whole_place").alias("earlier")), ["variant", "n"])
-            .select("high", "low", "place", "earlier")
-        )
+        variants.join(earliest, ["variant", "i"])
+        .unionByName(variants.where("i = -1").join(stored(inserted, "earliest-longer"), "variant"))
+        .unionByName(variants.where("i >= 0").join(whole, "variant"))
         .where("earlier < place").select("high", "low", "earlier").distinct()
     )
     known = candidates.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words"))
@@ -105,18 +109,16 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
 
     Only lines that share half their words, in place, with another line are turned into variants.
     """
-    words = F.split("line", " ")
-    n = F.size(words)
     lines = stored(
-        _lines(docs, id_col, text_col)
-        .select("high", "low", "place", F.when(n >= min_words, _half_keys(words, n)).alias("halves")),
+        _lines(docs, id_col, text_col).withColumn("n", _count(F.col("line"), " ") + 1)
+        .select("high", "low", "place", "n", _half_keys("line", "n").alias("halves")),
         "lines",
     )
     distinct = stored(
-        lines.groupBy("high", "low").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves")),
+        lines.groupBy("high", "low").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.max("n").alias("n"), F.first("halves").alias("halves")),
         "distinct-lines",
     )
-    halves = distinct.select("high", "low", "first", F.explode("halves").alias("half"))
+    halves = distinct.where(F.col("n") >= min_words).select("high", "low", "first", F.explode("halves").alias("half"))
     shared = stored(
         halves.groupBy("half").agg(F.min("high").alias("least"), F.max("high").alias("most"))
         .where("least != most").select("half"),
@@ -125,7 +127,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
     chosen = stored(halves.join(shared, "half", "left_semi").select("high", "low", "first").distinct(), "candidates")
     candidates = stored(
         _lines(docs, id_col, text_col).join(chosen.withColumnRenamed("first", "place"), ["high", "low", "place"], "left_semi")
-        .dropDuplicates(["high", "low"]).select("high", "low", "place", words.alias("words")),
+        .dropDuplicates(["high", "low"]).select("high", "low", "place", F.split("line", " ").alias("words")),
         "candidate-lines",
     )
     near = stored(_near_copies(candidates), "near-copies")
@@ -143,8 +145,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
 def line_report(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document id: ``n_lines``, ``n_removed`` and ``removed_lines``, their numbers in order."""
     removed = repeated.groupBy("doc").agg(F.array_sort(F.collect_set("line_no")).alias("removed_lines"))
-    n_lines = F.coalesce(F.size(F.split(text_col, "\n")), F.lit(0))
-    sizes = docs.select(F.col(id_col), F.when(F.col(text_col).isNull(), 0).otherwise(n_lines).alias("n_lines"))
+    sizes = docs.select(F.col(id_col), F.coalesce(_count(F.col(text_col), "\n") + 1, F.lit(0)).alias("n_lines"))
     return sizes.join(removed, sizes[id_col].eqNullSafe(removed["doc"]), "left").select(
         id_col, "n_lines", F.greatest(F.size("removed_lines"), F.lit(0)).alias("n_removed"),
         F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
