@@ -27,11 +27,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; one row if it repeats."""
+    """The document with the smallest id of each group of near copies; one row if it repeats.
+
+    Documents without an id can't be told apart by it, so they all stay.
+    """
     components = simhash_components(docs, shingle_words=3, max_bits=3)
-    first = components.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    first = stored(first, "kept")
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"])).drop("first_id").dropDuplicates(["doc_id"])
+    first = stored(components.where("doc_id = component_id").select("doc_id").distinct(), "kept")
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -118,16 +118,20 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
         lines.groupBy("high", "low").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.max("n").alias("n"), F.first("halves").alias("halves")),
         "distinct-lines",
     )
-    halves = distinct.where(F.col("n") >= min_words).select("high", "low", "first", F.explode("halves").alias("half"))
+    halves = distinct.where(F.col("n") >= min_words).select("high", F.explode("halves").alias("half"))
     shared = stored(
         halves.groupBy("half").agg(F.min("high").alias("least"), F.max("high").alias("most"))
         .where("least != most").select("half"),
         "shared-halves",
     )
-    chosen = stored(halves.join(shared, "half", "left_semi").select("high", "low", "first").distinct(), "candidates")
+    sharing = stored(halves.join(shared, "half", "left_semi").select("high").distinct(), "lines-sharing-halves")
+    chosen = stored(
+        distinct.where(F.col("n") >= min_words).select("high", F.col("first").alias("place")).join(sharing, "high", "left_semi"),
+        "candidates",
+    )
     candidates = stored(
-        _lines(docs, id_col, text_col).join(chosen.withColumnRenamed("first", "place"), ["high", "low", "place"], "left_semi")
-        .dropDuplicates(["high", "low"]).select("high", "low", "place", F.split("line", " ").alias("words")),
+        _lines(docs, id_col, text_col).drop("low").join(chosen, ["high", "place"], "left_semi").dropDuplicates(["high", "place"])
+        .select("high", F.xxhash64(F.lit(1), "line").alias("low"), "place", F.split("line", " ").alias("words")),
         "candidate-lines",
     )
     near = stored(_near_copies(candidates), "near-copies")
