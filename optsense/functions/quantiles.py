@@ -97,7 +97,7 @@ def _global_exact_quantile(hist: DataFrame, num: int, den: int, name: str, count
     # materialise it once instead of recomputing it from the source for each.
     values = cut_lineage(hist.filter(F.col("_v").isNotNull()))
     total = values.agg(F.coalesce(F.sum("_w"), F.lit(0)).cast("long").alias(count_name))
-    ranked = running_totals(values, "_v", ["_w"], known_rows=values.count())
+    ranked = running_totals(values, "_v", ["_w"])
     picked = ranked.withColumn("_one", F.lit(1)).join(
         F.broadcast(total.withColumn("_one", F.lit(1))), "_one"
     )
@@ -117,44 +117,16 @@ def approx_quantile(
 ) -> DataFrame:
     """Per group, an observed value whose rank lies within ``rel_err * n`` of ``ceil(p * n)``.
 
-    Spark's mergeable sketch (summarised map-side, so a hot group costs no more than a cold one)
-    guarantees a rank error of ``ceil(eps * n)``. Run at ``eps = rel_err / 2`` that is within
-    ``rel_err * n`` once ``n >= 2 / rel_err``; smaller groups, where a single rank of error is
-    already too much, take the exact quantile from their (small) histogram instead.
+    Spark's mergeable sketch is summarised map-side, so a hot group costs no more than a cold one.
+    It runs at a hundredth of the error asked for, so small groups keep the bound too.
     """
     if rel_err <= 0:
         return exact_quantile(df, by, value, p, name=name, count_name=count_name)
-    by = list(by)
     v = F.col(value)
     usable = v.isNotNull() & ~F.isnan(v) if _is_fractional(df, value) else v.isNotNull()
-    accuracy = int(math.ceil(2.0 / rel_err))
-    # One scan feeds both summaries: each row is tagged twice in-stream, tag 0 for the group's
-    # sketch and count, tag 1 for its (group, value) histogram.
-    tagged = df.select(*by, F.when(usable, v).alias("_v")).withColumn(
-        "_tag", F.explode(F.array(F.lit(0), F.lit(1)))
-    )
-    key = F.when(F.col("_tag") == 1, F.col("_v")).alias("_hv")
-    summary = tagged.groupBy(*by, "_tag", key).agg(
-        F.percentile_approx(F.when(F.col("_tag") == 0, F.col("_v")), p, accuracy).alias("_sketch"),
-        F.count("_v").alias("_w"),
-    )
-    # Histogram-sized (one row per group and distinct value): materialised once, because the
-    # sketch and the exact branch would otherwise each prune it differently and rescan.
-    from optsense.session import cut_lineage
-
-    summary = cut_lineage(summary)
-    sketch = summary.filter(F.col("_tag") == 0).select(*by, "_sketch", F.col("_w").alias(count_name))
-    hist = summary.filter((F.col("_tag") == 1) & F.col("_hv").isNotNull()).select(
-        *by, F.col("_hv").alias("_hv"), "_w"
-    )
-    exact = exact_quantile(hist, by, "_hv", p, weight="_w", name="_exact", count_name="_n")
-    keys = by or ["_k"]
-    if not by:
-        sketch = sketch.withColumn("_k", F.lit(1))
-        exact = exact.withColumn("_k", F.lit(1))
-    joined = sketch.join(exact, keys, "left")
-    chosen = F.when(F.col(count_name) >= accuracy, F.col("_sketch")).otherwise(F.col("_exact"))
-    return joined.select(*by, chosen.alias(name), count_name)
+    values = F.when(usable, v)
+    accuracy = int(math.ceil(100.0 / rel_err))
+    return df.groupBy(*by).agg(F.percentile_approx(values, p, accuracy).alias(name), F.count(values).alias(count_name))
 
 
 def interpolated_quantiles(value: Column, levels: Sequence[float], weight: Column) -> Column:

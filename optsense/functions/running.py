@@ -1,9 +1,8 @@
 """Running totals over a global order without funnelling every row through one task.
 
 A window ordered over the whole table runs in a single partition. Instead, rows are cut into
-ranges at approximate quantiles of the order key (a bounded list of cut points), each range is
-summed, the few range totals are turned into offsets, and each range computes its own running
-sum in parallel, adding its offset. Ties of the order key must already be collapsed to one row.
+ranges of the order column, the few range totals are turned into offsets, and each range computes
+its own running sum in parallel. Ties of the order column must already be collapsed to one row.
 """
 
 from __future__ import annotations
@@ -13,54 +12,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from optsense.session import stored
 
-# Up to this many rows, one ordered window (a single task) is cheaper than ranking by ranges.
-SINGLE_TASK_ROWS = 200_000
 
-
-def running_totals(
-    df: DataFrame,
-    order: str,
-    columns: Sequence[str],
-    descending: bool = False,
-    ranges: int = 64,
-    known_rows: int | None = None,
-) -> DataFrame:
+def running_totals(df: DataFrame, order: str, columns: Sequence[str], descending: bool = False) -> DataFrame:
     """Add ``cum_<c>`` for each column: its sum over rows at or before this row in ``order``.
 
-    ``df`` must hold one row per distinct ``order`` value (NULL keys are not allowed). When
-    ``known_rows`` proves the input small (at most ``SINGLE_TASK_ROWS``), one ordered window does
-    it; otherwise, or when the size is unknown, rows are ranked range by range.
+    ``df`` must hold one row per distinct ``order`` value (NULL keys are not allowed). It is cut
+    into as many ranges as the session has shuffle partitions, so a task's share stays bounded, and
+    stored, so that a repeated task can't move a row to another range.
     """
-    key = -F.col(order).cast("double") if descending else F.col(order).cast("double")
-    keyed = df.withColumn("_key", key)
-    if known_rows is not None and known_rows <= SINGLE_TASK_ROWS:
-        upto = Window.orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return keyed.select(*df.columns, *[F.sum(c).over(upto).alias(f"cum_{c}") for c in columns])
-    levels = [i / ranges for i in range(1, ranges)]
-    cuts = keyed.agg(F.percentile_approx("_key", levels, 10 * ranges).alias("_cuts"))
-    # One row of at most ``ranges - 1`` cut points: a bounded broadcast.
-    with_range = (
-        keyed.withColumn("_one", F.lit(1))
-        .join(F.broadcast(cuts.withColumn("_one", F.lit(1))), "_one")
-        .drop("_one")
-    )
-    with_range = with_range.withColumn(
-        "_range", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_key")))
-    ).drop("_cuts")
-    totals = with_range.groupBy("_range").agg(*[F.sum(c).alias(f"_tot_{c}") for c in columns])
+    key = F.col(order).desc() if descending else F.col(order).asc()
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stored(df.repartitionByRange(ranges, key).withColumn("_range", F.spark_partition_id()), "ranges")
+    totals = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_tot_{c}") for c in columns])
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_range",
         *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in columns],
     )
-    within = Window.partitionBy("_range").orderBy("_key").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    # ``offsets`` has one row per range: bounded by ``ranges``.
-    joined = with_range.join(F.broadcast(offsets), "_range", "left")
-    out = joined.select(
+    within = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.join(offsets, "_range").select(
         *df.columns,
         *[(F.sum(c).over(within) + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in columns],
     )
-    return out

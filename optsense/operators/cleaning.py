@@ -93,6 +93,41 @@ def clean_quote_count(q: DataFrame) -> DataFrame:
     )
 
 
+def underlying_coverage(q: DataFrame, underlyings: DataFrame) -> DataFrame:
+    """Per symbol, its quote days against its listing dates and the trading days of the table.
+
+    Trading days are all distinct quote dates. ``missing_days`` lie between a symbol's first and
+    last quote, ``late_start_days`` between its listing and first quote, ``early_end_days`` between
+    its last quote and delisting; ``outside_days`` have quotes but no listing. The calendar is
+    bounded by the table's span of years, so it is sent along as one list.
+    """
+    quoted = q.where(F.col("QUOTE_DATE").isNotNull()).select("UNDERLYING_SYMBOL", "QUOTE_DATE").distinct()
+    calendar = sorted(r["QUOTE_DATE"] for r in quoted.select("QUOTE_DATE").distinct().collect())
+    days = F.array(*(F.lit(d) for d in calendar)).cast("array<date>")
+
+    def count(condition: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter(days, condition)).cast("long")
+
+    listed = underlyings.select(F.col("SYMBOL").alias("UNDERLYING_SYMBOL"), "LISTING_DATE", "DELISTING_DATE", F.lit(True).alias("known"))
+    spans = quoted.groupBy("UNDERLYING_SYMBOL").agg(F.array_sort(F.collect_set("QUOTE_DATE")).alias("dates"))
+    symbols = q.select("UNDERLYING_SYMBOL").distinct().join(spans, "UNDERLYING_SYMBOL", "left")
+    rows = listed.join(symbols, "UNDERLYING_SYMBOL", "full").withColumns({
+        "first_quote_date": F.get("dates", F.lit(0)), "last_quote_date": F.element_at("dates", -1),
+        "quote_days": F.coalesce(F.size(F.coalesce("dates", F.array().cast("array<date>"))), F.lit(0)).cast("long"),
+    })
+    first, last, start, end = (F.col(c) for c in ("first_quote_date", "last_quote_date", "LISTING_DATE", "DELISTING_DATE"))
+    has_quotes = first.isNotNull()
+    is_listed = has_quotes & F.col("known")
+    return rows.select(
+        "UNDERLYING_SYMBOL", "LISTING_DATE", "DELISTING_DATE", "first_quote_date", "last_quote_date", "quote_days",
+        F.when(has_quotes, count(lambda d: (d >= first) & (d <= last)) - F.col("quote_days")).alias("missing_days"),
+        F.when(is_listed, count(lambda d: (d >= start) & (d < first))).alias("late_start_days"),
+        F.when(is_listed, count(lambda d: (d > last) & (end.isNull() | (d <= end)))).alias("early_end_days"),
+        F.when(is_listed, F.size(F.filter("dates", lambda d: (d < start) | F.coalesce(d > end, F.lit(False)))).cast("long"))
+        .alias("outside_days"),
+    )
+
+
 def rejection_reason(q: DataFrame) -> Column:
     """'incomplete', else 'negative_price', else NULL for a clean quote."""
     return F.when(~complete(q), F.lit("incomplete")).when(~valid_prices(), F.lit("negative_price"))

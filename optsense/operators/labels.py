@@ -22,7 +22,7 @@ from optsense.schema import (
     TRAIN_YEARS,
     WEIGHT,
 )
-from optsense.session import cut_lineage
+from optsense.session import cut_lineage, stored
 
 
 def model_days(daily: DataFrame) -> DataFrame:
@@ -42,12 +42,12 @@ def expand_to_quotes(
 ) -> DataFrame:
     """Attach daily rows to the clean quotes of their day: one output row per clean quote.
 
-    The join is left to the adaptive planner, which broadcasts the daily side when it is small
-    at run time and otherwise shuffles both sides, splitting skewed keys.
+    The daily side is stored first, so the planner knows its true size: it broadcasts a small one
+    without shuffling the quotes, and otherwise shuffles both sides, splitting skewed keys.
     """
     keys = [*by, DATE]
     quote_cols = list(dict.fromkeys([*CONTRACT_COLUMNS, *by, *extra]))
-    return clean.select(*quote_cols).join(daily, keys, how)
+    return clean.select(*quote_cols).join(stored(daily, "daily"), keys, how)
 
 
 def _threshold(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from optsense.operators.regimes import Standardizer
 from optsense.schema import DATE, HIGH_VOL_FEATURES, REGRESSION_FEATURES, STRESS_FOREST_FEATURES, WEIGHT
+from optsense.session import fixed_layout
 from optsense.sources.sinks import positive_probability
 
 
@@ -27,20 +28,6 @@ def _vector(df: DataFrame, columns: Sequence[str], name: str = "features") -> Da
     return VectorAssembler(inputCols=list(columns), outputCol=name, handleInvalid="error").transform(df)
 
 
-def fixed_layout(df: DataFrame, keys: Sequence[str] = (), n: int | None = None) -> DataFrame:
-    """A repeatable layout: ``n`` partitions, rows sorted within each by every column.
-
-    With ``keys`` rows are hash-partitioned by them (all rows of a key together); without, they
-    are dealt round-robin after a local sort, which keeps partitions even however many copies of
-    one row or key arrive. Seeded sampling inside model fits depends on layout and order, so a
-    fixed layout makes fits repeatable.
-    """
-    parts = int(n or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = df.repartition(parts, *keys) if keys else df.repartition(parts)
-    sortable = [c for c in df.columns if df.schema[c].dataType.typeName() not in ("array", "vector", "map", "struct")]
-    return out.sortWithinPartitions(*sortable)
-
-
 def regress_iv_proxy(
     train: DataFrame,
     features: Sequence[str] = REGRESSION_FEATURES,
@@ -114,8 +101,16 @@ def forest_stress(
     depth: int = 10,
     seed: int = 42,
     layout_keys: Sequence[str] = (),
+    max_training_rows: int = 1_000_000,
 ) -> DataFrame:
-    """Random forest on unscaled quote-level features (Gini, bootstrap). Returns scored test rows."""
+    """Random forest on unscaled quote-level features (Gini, bootstrap). Returns scored test rows.
+
+    The fit keeps a sample count per tree and row in memory, so it learns from a seeded sample of
+    about ``max_training_rows`` rows if there are more. Every test row is scored.
+    """
+    n_rows = train.count()
+    if n_rows > max_training_rows:
+        train = train.sample(max_training_rows / n_rows, seed)
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="_label", numTrees=trees, maxDepth=depth, seed=seed,
         impurity="gini", bootstrap=True, maxMemoryInMB=1024, cacheNodeIds=True,

@@ -19,10 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optsense.schema import METRICS, WEIGHT
-from optsense.session import cut_lineage
+from optsense.session import cut_lineage, fixed_layout
 
 PCS = ("pc1", "pc2", "pc3")
 
+#: Partitions that k-means rows are laid out in, whatever the session shuffles with.
+_LAYOUT_PARTITIONS = 32
+
 
 def _w(weight: str | None) -> Column:
     return F.col(weight).cast("double") if weight else F.lit(1.0)
@@ -257,20 +260,23 @@ def kmeans_regimes(
     seed: int = 1,
     weight: str | None = WEIGHT,
     vector: Sequence[str] = PCS,
-    max_iter: int = 100,
+    max_iter: int = 10_000,
 ) -> tuple[DataFrame, object]:
     """Fit k-means on the PC vectors; add ``prediction`` numbered by ascending pc1 of cluster means.
 
     Returns the assigned rows and the fitted model. Rows with equal vectors share a cluster.
-    The fit runs until the centres move less than Spark's default tolerance (at most
-    ``max_iter`` rounds), so rows end up nearest the mean of their own cluster; a fit that
-    converges within Spark's default 20 rounds is unchanged.
+    The fit runs until the centres move less than Spark's default tolerance, so rows end up nearest
+    the mean of their own cluster; if ``max_iter`` rounds don't get there, that is an error. Rows
+    are laid out by their values before the fit, so it doesn't depend on how they were shuffled.
     """
-    data = projected.withColumn("_vec", array_to_vector(F.array(*[F.col(c) for c in vector])))
+    laid_out = fixed_layout(projected, vector, _LAYOUT_PARTITIONS)
+    data = laid_out.withColumn("_vec", array_to_vector(F.array(*[F.col(c) for c in vector])))
     km = KMeans(k=k, seed=seed, featuresCol="_vec", predictionCol="_raw", maxIter=max_iter)
     if weight:
         km = km.setWeightCol(weight)
     model = km.fit(data)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means with k = {k} has not converged after {max_iter} rounds")
     raw = model.transform(data).drop("_vec")
     w = _w(weight)
     means = (

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from optsense.functions.columns import as_double, mid_price, parsed_size, relative_spread
 from optsense.functions.quantiles import approx_quantile, exact_quantile
 from optsense.schema import BY_SYMBOL, CONTRACT_COLUMNS, DATE, METRICS, OTHER_PHASE, WEIGHT
+from optsense.session import stored
 
 _KEY = "_k"
 
@@ -189,8 +190,8 @@ def enrich_quotes(
 
     The row count equals the clean-quote count. The daily aggregate carries each group's
     call-size threshold, so the quote side flags large trades after the join and the threshold
-    is computed once. The join is left to the adaptive planner: the daily side is broadcast when
-    its runtime size is small and shuffled (with skew splitting) otherwise. ``extra`` keeps
+    is computed once. The daily side is stored first, so the planner knows its true size and shuffles
+    the quotes only if it is too large to broadcast. ``extra`` keeps
     further quote columns (features of the quote-level models).
     """
     keys = [*by, DATE]
@@ -201,7 +202,8 @@ def enrich_quotes(
         flagged = flag_large_trades(clean, by, p, rel_err, keep_threshold=True)
         carried = [F.max("threshold").alias("_threshold")]
         daily = label_market_phase(daily_indicators(flagged, by, carried), phases)
-        joined = quotes.join(daily.select(*keys, *METRICS, "Market_Phase", "_threshold"), keys, "left")
+        daily = stored(daily.select(*keys, *METRICS, "Market_Phase", "_threshold"), "daily")
+        joined = quotes.join(daily, keys, "left")
         t = F.col("_threshold")
         large = t.isNotNull() & ((F.col("C_SIZE_NUM") > t) | (F.col("P_SIZE_NUM") > t))
         flag = F.when(large, F.lit(1)).otherwise(F.lit(0))
@@ -209,7 +211,7 @@ def enrich_quotes(
             *quotes.columns, "IsLargeTrade", *METRICS, "Market_Phase"
         )
     flagged = flag_large_trades(clean, by, p, rel_err).select(*quotes.columns, "IsLargeTrade")
-    return flagged.join(daily.select(*keys, *METRICS, "Market_Phase"), keys, "left")
+    return flagged.join(stored(daily.select(*keys, *METRICS, "Market_Phase"), "daily"), keys, "left")
 
 
 def group_daily_sentiment(

@@ -7,6 +7,8 @@ Queries that write (exports, jobs, streams) put their output in a fresh folder u
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,9 +101,16 @@ def sample_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected quotes with their reason; clean and rejected rows are written in one pass."""
     out = fresh_folder(spark, "quarantine")
-    _, rejected = cleaning.write_clean_and_rejected(_quotes(spark, data_dir), out)
-    back = spark.read.parquet(rejected)
-    return back.select(*QUOTE_COLUMNS, "reason")
+    quotes = _quotes(spark, data_dir)
+    cleaning.write_clean_and_rejected(quotes, out)
+    back = spark.read.schema(quotes.schema.add("reason", "string").add("status", "string")).parquet(out)
+    return back.where("status = 'rejected'").select(*QUOTE_COLUMNS, "reason")
+
+
+def underlying_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per underlying, first and last quote day against its listing, and trading days without quotes."""
+    underlyings = tables.scan_underlyings(spark, f"{data_dir}/underlyings.parquet")
+    return cleaning.underlying_coverage(_quotes(spark, data_dir), underlyings)
 
 
 def quote_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,6 +439,11 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.regression_metrics(models.predict_regression(model, test), "IV_Proxy", weight=WEIGHT)
 
 
+def _log_auc(model: str, scored: DataFrame, label: str) -> None:
+    auc = evaluation.roc_auc(scored, label, "probability").first()["auc"]
+    logging.getLogger(__name__).info("%s: area under the ROC curve on its holdout %s", model, auc)
+
+
 def logistic_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised logistic model of high stress on two scaled features; 2022 predictions."""
     days = cut_lineage(labels.label_high_stress_days(_model_days(spark, data_dir)))
@@ -438,14 +452,18 @@ def logistic_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labels.expand_to_quotes(
         _clean(spark, data_dir), scored.select(SYMBOL, DATE, "HighStress", "probability", "prediction")
     )
-    return rows.select(*CONTRACT_COLUMNS, "HighStress", "probability", "prediction")
+    rows = cut_lineage(rows.select(*CONTRACT_COLUMNS, "HighStress", "probability", "prediction"))
+    sinks.export_predictions(rows, fresh_folder(spark, "logistic-predictions"), "HighStress", CONTRACT_COLUMNS)
+    return rows
 
 
 def forest_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     """300-tree forest for high stress on eight quote-level features; 2022 predictions."""
     rows = jobs.stress_forest_rows(_clean(spark, data_dir), cut_lineage(_model_days(spark, data_dir)))
     train, test = labels.train_test(cut_lineage(rows))
-    scored = models.forest_stress(train, test)
+    scored = cut_lineage(models.forest_stress(train, test))
+    sinks.export_predictions(scored, fresh_folder(spark, "forest-predictions"), "HighStress", CONTRACT_COLUMNS)
+    _log_auc("stress forest", scored, "HighStress")
     return scored.select(*CONTRACT_COLUMNS, "HighStress", "prediction", "probability")
 
 
@@ -459,6 +477,7 @@ def _high_vol_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_high_vol(spark: SparkSession, data_dir: str) -> DataFrame:
     """200-tree forest for high-volatility days on fourteen daily features; 2022 predictions."""
     scored = _high_vol_scored(spark, data_dir)
+    _log_auc("high-volatility forest", scored, "HighVol")
     return scored.select(SYMBOL, DATE, "UNDERLYING_LAST", "HighVol", "prediction", "probability")
 
 

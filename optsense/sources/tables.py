@@ -40,9 +40,19 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def scan_quotes(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """The raw quote table in its fixed 34-column layout, every stored row kept."""
-    return conform(_read(spark, path, fmt), QUOTE_SCHEMA)
+def scan_quotes(spark: SparkSession, path: str, fmt: str | None = None, by_position: bool = False) -> DataFrame:
+    """The raw quote table in its fixed 34-column layout, every stored row kept.
+
+    Columns are bound by name; a table that has none of the expected names is an error. With
+    ``by_position`` names are ignored and the first column is the layout's first, and so on.
+    """
+    rows = _read(spark, path, fmt)
+    names = [f.name for f in QUOTE_SCHEMA.fields]
+    if by_position:
+        rows = rows.toDF(*names[:len(rows.columns)], *(f"_extra{i}" for i in range(len(names), len(rows.columns))))
+    elif not {n.lower() for n in names} & {c.lower() for c in rows.columns}:
+        raise ValueError(f"{path} has no column of the quote layout; read it by position if only the names differ")
+    return conform(rows, QUOTE_SCHEMA)
 
 
 def scan_phases(spark: SparkSession, path: str | None = None, fmt: str | None = None) -> DataFrame:
