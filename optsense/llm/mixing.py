@@ -83,7 +83,7 @@ def mix_sources(
     )
     bits = max(1, sizes.count().bit_length() // 2)
     targets = stored(source_targets(sizes, weights, max_repeats, budget_share), "targets").withColumnRenamed("source", "from")
-    last_pass = F.col("target") - F.floor(F.col("target") / F.col("source_size")) * F.col("source_size")
+    last_pass = F.col("target") - F.floor(F.try_divide("target", "source_size")) * F.col("source_size")
     shuffled = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col("size")), 2)
     is_late = (F.col("size") * 4 > F.coalesce(last_pass, F.lit(0))).cast("long")
     queued = stored(
@@ -108,7 +108,7 @@ def mix_sources(
     )
 
     def turn(repeat: int):
-        finish = (F.col("source_size") * repeat + F.col("end")) / F.col("target")
+        finish = F.try_divide(F.col("source_size") * repeat + F.col("end"), F.col("target"))
         return F.struct(
             finish.alias("finish"), F.col("queue").alias("queue"), F.col("place").alias("place"), F.col(id_col).alias("id"),
             F.col("size").alias("size"),
