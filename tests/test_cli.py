@@ -9,7 +9,7 @@ from optsense.__main__ import available, main
 
 def test_lists_every_query(capsys):
     names = available()
-    assert len(names) == 73 and "daily_sentiment" in names
+    assert len(names) == 74 and "daily_sentiment" in names
     assert main(["--list"]) == 0
     out = capsys.readouterr().out
     assert all(name in out for name in names)

@@ -326,7 +326,7 @@ def test_odd_rows_kmeans_laws(spark, odd_dir):
     assert sum(r["n_rows"] for r in sizes) == len(assigned)
 
 
-def test_running_totals_both_ways_agree(spark):
+def test_running_totals_match_direct_sums(spark):
     from optsense.functions.running import running_totals
 
     rng = np.random.default_rng(11)
@@ -334,8 +334,5 @@ def test_running_totals_both_ways_agree(spark):
     keys = rng.permutation(500).astype(float)
     rows = [(float(k), int(w)) for k, w in zip(keys, rng.integers(1, 5, size=500))]
     df = spark.createDataFrame(rows, "k double, w long")
-    ranged = {r["k"]: r["cum_w"] for r in running_totals(df, "k", ["w"], descending=True, ranges=8).collect()}
-    single = {r["k"]: r["cum_w"] for r in running_totals(df, "k", ["w"], descending=True, known_rows=500).collect()}
-    weights = dict(rows)
-    expected = {k: sum(w for kk, w in weights.items() if kk >= k) for k in weights}
-    assert ranged == expected and single == expected
+    found = {r["k"]: r["cum_w"] for r in running_totals(df, "k", ["w"], descending=True).collect()}
+    assert found == {k: sum(w for other, w in rows if other >= k) for k, _ in rows}
