@@ -156,7 +156,7 @@ def learn_toxicity(
     )
     rows = stored(
         docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("labelled_id"), F.col(text_col).alias("text"))
-        .join(sample, "labelled_id").select("text", "toxic"),
+        .join(F.broadcast(sample), "labelled_id").select("text", "toxic")  # max_labelled bounds it,
         "labelled",
     )
     size = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
