@@ -145,6 +145,7 @@ def learn_toxicity(
     is taken for an insult if toxic documents have it far too often for chance and clean ones
     hardly ever. Places with the same neighbouring words count once, so the words of a text that is
     copied often don't pass for insults. Then every labelled document counts towards the rate of its strongest pattern.
+    The sampled labels are broadcast, which ``max_labelled`` bounds.
     Null labels, null texts and labels without a document are left out. Without any toxic document
     only the fixed word lists and prior rates work.
     """
@@ -156,7 +157,7 @@ def learn_toxicity(
     )
     rows = stored(
         docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("labelled_id"), F.col(text_col).alias("text"))
-        .join(F.broadcast(sample), "labelled_id").select("text", "toxic")  # max_labelled bounds it,
+        .join(F.broadcast(sample), "labelled_id").select("text", "toxic"),
         "labelled",
     )
     size = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
