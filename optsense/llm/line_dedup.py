@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from optsense.session import stored
 
+#: Bits in one bitmap of Spark's bitmap functions, and bitmaps in a filter: 8 MiB at any input size.
+_BITMAP_BITS = 32768
+_BITMAPS = 2048
+
 
 def _count(text: Column, char: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(char), F.lit("")))
@@ -44,6 +48,28 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def _maybe_among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``lines`` without nearly all that ``chosen`` doesn't hold, told by ``high`` and ``place``.
+
+    One bit per chosen line is set in a filter of fixed size, which every task gets. So the texts
+    of other lines are never shuffled. A few others pass; an exact join has to follow.
+    """
+
+    position = F.pmod(F.xxhash64("high", "place"), F.lit(_BITMAP_BITS * _BITMAPS)).alias("position")
+    bitmaps = (
+        chosen.select(position).distinct()
+        .select(F.expr(f"position div {_BITMAP_BITS}").alias("bitmap_no"), (F.col("position") % _BITMAP_BITS).alias("bit"))
+        .repartition("bitmap_no").groupBy("bitmap_no").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    )
+    bit = f"position % {_BITMAP_BITS}"
+    is_set = f"getbit(cast(conv(hex(substring(bitmap, cast({bit} div 8 + 1 as int), 1)), 16, 10) as int), cast({bit} % 8 as int))"
+    return (
+        lines.withColumn("position", position)
+        .join(F.broadcast(stored(bitmaps, "line-filter")), F.expr(f"position div {_BITMAP_BITS} = bitmap_no and {is_set} = 1"), "left_semi")
+        .drop("position")
+    )
+
+
 def _variants(candidates: DataFrame) -> DataFrame:
     """``variant`` keys of each line without its ``i``-th word, and at -1 of the whole line.
 
@@ -130,7 +156,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
         "candidates",
     )
     candidates = stored(
-        _lines(docs, id_col, text_col).drop("low").join(chosen, ["high", "place"], "left_semi").dropDuplicates(["high", "place"])
+        _maybe_among(_lines(docs, id_col, text_col).drop("low"), chosen)
+        .join(chosen, ["high", "place"], "left_semi").dropDuplicates(["high", "place"])
         .select("high", F.xxhash64(F.lit(1), "line").alias("low"), "place", F.split("line", " ").alias("words")),
         "candidate-lines",
     )
