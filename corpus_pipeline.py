@@ -29,12 +29,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; one row if it repeats.
 
-    Documents without an id can't be told apart by it, so they all stay.
+    Rows are told apart by id and text, so different texts under one id are judged each on their
+    own. A document without an id stays only if its group has none with one.
     """
-    components = simhash_components(docs, shingle_words=3, max_bits=3)
-    first = stored(components.where("doc_id = component_id").select("doc_id").distinct(), "kept")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    components = simhash_components(docs.select(key.alias("key"), "text"), id_col="key", shingle_words=3, max_bits=3)
+    first = stored(components.where("key = component_id").select("key").distinct(), "kept")
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
