@@ -35,7 +35,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
     components = simhash_components(docs.select(key.alias("key"), "text"), id_col="key", shingle_words=3, max_bits=3)
     first = stored(components.where("key = component_id").select("key").distinct(), "kept")
-    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    # with the stored key's very type, one shuffle of the texts serves both the join and the grouping
+    rows = docs.select(key.cast(first.schema["key"].dataType).alias("key"), F.struct(*docs.columns).alias("row"))
     return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
