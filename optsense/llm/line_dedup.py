@@ -141,10 +141,10 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
         "lines",
     )
     distinct = stored(
-        lines.groupBy("high", "low").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.max("n").alias("n"), F.first("halves").alias("halves")),
+        lines.groupBy("high", "low").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.max("n").alias("n")),
         "distinct-lines",
     )
-    halves = distinct.where(F.col("n") >= min_words).select("high", F.explode("halves").alias("half"))
+    halves = lines.where(F.col("n") >= min_words).select("high", F.explode("halves").alias("half"))
     shared = stored(
         halves.groupBy("half").agg(F.min("high").alias("least"), F.max("high").alias("most"))
         .where("least != most").select("half"),
