@@ -7,14 +7,14 @@ size strings and missing Greeks stay; later steps decide how to treat them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 from optsense.functions.columns import parsed_size, present
-from optsense.schema import DATE, PRICE_COLUMNS, REQUIRED_COLUMNS, SYMBOL
+from optsense.schema import DATE, PRICE_COLUMNS, QUOTE_COLUMNS, REQUIRED_COLUMNS, SYMBOL
 
 
 def normalize_quote_date(q: DataFrame, column: str = DATE) -> DataFrame:
@@ -93,6 +93,18 @@ def clean_quote_count(q: DataFrame) -> DataFrame:
     )
 
 
+def current_quotes(clean: DataFrame) -> DataFrame:
+    """One quote per contract and day, the latest restatement, with the number of quotes it stands for.
+
+    A quote without a time counts as the earliest. Of several at the latest time the largest row
+    wins, column by column, so the result doesn't depend on the order of arrival. Rows are kept
+    whole. The maximum is taken before the shuffle too, so repeated deliveries cost one row a task.
+    """
+    keys = ["UNDERLYING_SYMBOL", DATE, "EXPIRE_DATE", "STRIKE"]
+    latest = clean.groupBy(*keys).agg(F.max(F.struct(*QUOTE_COLUMNS)).alias("quote"), F.count(F.lit(1)).alias("n_rows"))
+    return latest.select("quote.*", "n_rows")
+
+
 def underlying_coverage(q: DataFrame, underlyings: DataFrame) -> DataFrame:
     """Per symbol, its quote days against its listing dates and the trading days of the table.
 

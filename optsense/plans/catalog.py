@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optsense.operators import cleaning, evaluation, features, labels, models, regimes, sentiment, stats
+from optsense.operators import cleaning, evaluation, features, labels, models, regimes, sentiment, stats, volatility
 from optsense.plans import jobs
 from optsense.schema import (
     CONTRACT_COLUMNS,
@@ -118,6 +118,21 @@ def quote_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.quote_validation_report(_quotes(spark, data_dir))
 
 
+def current_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest clean quote of every contract and day, written as a table."""
+    return jobs.current_quotes_job(spark, quotes_path(data_dir), fresh_folder(spark, "current-quotes")).output
+
+
+def atm_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At-the-money implied volatility per underlying, day and expiry."""
+    return volatility.atm_term_structure(_clean(spark, data_dir))
+
+
+def iv_proxy_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per underlying, how well the spread proxy follows the quoted implied volatility."""
+    return volatility.iv_proxy_check(_clean(spark, data_dir))
+
+
 # Quote-level derived columns ----------------------------------------------------------------
 
 

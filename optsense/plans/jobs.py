@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optsense.operators.cleaning import clean_quote_count, clean_quotes, sample_quotes
+from optsense.operators.cleaning import clean_quote_count, clean_quotes, current_quotes, sample_quotes
 from optsense.operators.evaluation import regression_metrics, roc_auc
 from optsense.operators.features import daily_features, repartition_by_date
 from optsense.operators.labels import (
@@ -123,6 +123,16 @@ def quote_sample_job(
     return JobResult(read_csv_typed(spark, f"{out}/sample", SAMPLE_DDL), report)
 
 
+def current_quotes_job(spark: SparkSession, quotes_path: str, out: str) -> JobResult:
+    """Write the current quote of every contract and day from repeated and restated deliveries."""
+    current_quotes(clean_quotes(scan_quotes(spark, quotes_path))).write.mode("overwrite").parquet(f"{out}/current_quotes")
+    written = spark.read.parquet(f"{out}/current_quotes")
+    totals = written.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_rows"), F.lit(0))).first()
+    report = {"current_rows": totals[0], "clean_rows": totals[1]}
+    _report(spark, out, report)
+    return JobResult(written, report)
+
+
 def _model_days(spark: SparkSession, quotes_path: str, phases_path: str | None):
     quotes, phases = _inputs(spark, quotes_path, phases_path)
     clean = clean_quotes(quotes)

@@ -7,6 +7,8 @@ row, as a check on the distributed implementations; it is not used to compute an
 
 from __future__ import annotations
 
+from optsense.schema import QUOTE_COLUMNS
+
 
 def _size(col: str) -> str:
     parts = f"string_split({col}, 'x')"
@@ -351,6 +353,35 @@ daily AS (
   FROM tagged GROUP BY ASSET_CLASS, SECTOR, QUOTE_DATE)
 SELECT d.*, {_phase('d.QUOTE_DATE')} AS Market_Phase FROM daily d"""
 
+_LARGEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in QUOTE_COLUMNS)
+CURRENT_QUOTES = f"""WITH {_BASE}, ranked AS (
+  SELECT *, count(*) OVER contract AS n_rows,
+    row_number() OVER (PARTITION BY UNDERLYING_SYMBOL, QUOTE_DATE, EXPIRE_DATE, STRIKE ORDER BY {_LARGEST_FIRST}) AS place
+  FROM clean WINDOW contract AS (PARTITION BY UNDERLYING_SYMBOL, QUOTE_DATE, EXPIRE_DATE, STRIKE))
+SELECT {", ".join(QUOTE_COLUMNS)}, n_rows FROM ranked WHERE place = 1"""
+
+ATM_TERM_STRUCTURE = f"""WITH {_BASE}, ranked AS (
+  SELECT *, rank() OVER (PARTITION BY UNDERLYING_SYMBOL, QUOTE_DATE, EXPIRE_DATE
+    ORDER BY abs(CAST(STRIKE AS DOUBLE) - CAST(UNDERLYING_LAST AS DOUBLE)) NULLS LAST) AS place
+  FROM clean WHERE NOT isnan(UNDERLYING_LAST) AND NOT isnan(C_IV) AND NOT isnan(P_IV))
+SELECT UNDERLYING_SYMBOL, QUOTE_DATE, EXPIRE_DATE, date_diff('day', QUOTE_DATE, EXPIRE_DATE) AS days_to_expiry,
+  count(*) AS n_quotes, avg(CAST(C_IV AS DOUBLE)) AS call_iv, avg(CAST(P_IV AS DOUBLE)) AS put_iv
+FROM ranked WHERE place = 1 GROUP BY UNDERLYING_SYMBOL, QUOTE_DATE, EXPIRE_DATE"""
+
+IV_PROXY_CHECK = f"""WITH {_BASE}, days AS (
+  SELECT UNDERLYING_SYMBOL, avg({_SPREAD}) AS a, avg(CAST(C_IV AS DOUBLE)) FILTER (WHERE NOT isnan(C_IV)) AS b
+  FROM clean GROUP BY UNDERLYING_SYMBOL, QUOTE_DATE),
+both_known AS (SELECT * FROM days WHERE a IS NOT NULL AND b IS NOT NULL),
+limits AS (SELECT UNDERLYING_SYMBOL, quantile_disc(a, 0.75) AS a_limit, quantile_disc(b, 0.75) AS b_limit
+  FROM both_known GROUP BY UNDERLYING_SYMBOL)
+SELECT s.UNDERLYING_SYMBOL, count(d.a) AS n_days,
+  CASE WHEN min(d.a) < max(d.a) AND min(d.b) < max(d.b) THEN corr(d.a, d.b) END AS corr,
+  avg(CAST((d.a >= l.a_limit) = (d.b >= l.b_limit) AS DOUBLE)) AS label_agreement
+FROM (SELECT DISTINCT UNDERLYING_SYMBOL FROM clean) s
+LEFT JOIN both_known d ON d.UNDERLYING_SYMBOL IS NOT DISTINCT FROM s.UNDERLYING_SYMBOL
+LEFT JOIN limits l ON l.UNDERLYING_SYMBOL IS NOT DISTINCT FROM s.UNDERLYING_SYMBOL
+GROUP BY s.UNDERLYING_SYMBOL"""
+
 # Query name -> reference SQL. Several queries return the same table as another one.
 ORACLE_SQL: dict[str, str] = {
     "scan_quotes": SCAN_QUOTES,
@@ -401,4 +432,7 @@ ORACLE_SQL: dict[str, str] = {
     "quote_validation_report": QUOTE_VALIDATION_REPORT,
     "stream_daily_volumes": STREAM_DAILY_VOLUMES,
     "sector_daily_sentiment": SECTOR_DAILY_SENTIMENT,
+    "current_quotes_job": CURRENT_QUOTES,
+    "atm_term_structure": ATM_TERM_STRUCTURE,
+    "iv_proxy_check": IV_PROXY_CHECK,
 }

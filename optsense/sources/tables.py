@@ -18,7 +18,7 @@ def _read(spark: SparkSession, path: str, fmt: str | None) -> DataFrame:
     fmt = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     if fmt == "csv":
         # Every field as text first; the typed coercion below turns junk into NULL.
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return _csv_reader(spark, False).csv(path)
     return spark.read.format(fmt).load(path)
 
 
