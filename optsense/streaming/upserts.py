@@ -51,13 +51,12 @@ class UpsertLog:
             )
 
     def _snapshot_before(self, batch_id: int) -> int | None:
-        """The last compaction point strictly before ``batch_id``.
-
-        Batch ids run 0, 1, 2, ...; a snapshot closes every block of ``every`` batches, at ids
-        every - 1, 2 * every - 1, and so on.
-        """
-        point = (batch_id // self.every) * self.every - 1
-        return point if point >= 0 else None
+        """The last snapshot strictly before ``batch_id``, whatever interval it was written at."""
+        try:
+            snapshots = self.spark.read.parquet(f"{self.base}/snapshot")
+        except AnalysisException:
+            return None
+        return snapshots.where(F.col("upto") < batch_id).agg(F.max("upto")).first()[0]
 
     def state(self, batch_id: int) -> DataFrame:
         """The merged rows of all batches up to and including ``batch_id``."""

@@ -44,7 +44,7 @@ def test_sentiment_stream_resumes_without_loss_or_doubles(spark, small_dir):
 
     # A re-delivered file arrives later: its rows count again, and earlier batches are not replayed.
     spark.read.parquet(f"{src}/part0").coalesce(1).write.mode("append").parquet(landing)
-    second = streams.stream_daily_sentiment(spark, landing, phases, out, ckpt, max_files_per_trigger=1, compact_every=2)
+    second = streams.stream_daily_sentiment(spark, landing, phases, out, ckpt, max_files_per_trigger=1, compact_every=3)
     doubled = quotes.unionByName(spark.read.parquet(f"{src}/part0"))
     expected2 = daily_sentiment(clean_quotes(conform(doubled, QUOTE_SCHEMA)), phases)
     assert_same_rows(second, _rows(expected2))
