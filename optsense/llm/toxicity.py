@@ -117,13 +117,17 @@ def _features(text: str) -> set[str]:
     return {f for word in set(_WORD.findall(text.lower())) for f in _word_features(word)}
 
 
-def _neighbours(text: str, terms: frozenset[str]) -> Iterator[tuple[str, str]]:
-    """The terms that begin a text's words, each with the words before and after it."""
-    words = ["", *_WORD.findall(text.lower()), ""]
-    for before, word, after in zip(words, words[1:], words[2:]):
-        for feature in _word_features(word):
-            if feature in terms:
-                yield feature, f"{before} {after}"
+def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The features of each word with every place they stand in: the words before and after."""
+    for batch in batches:
+        found = set()
+        for text in batch["text"]:
+            words = ["", *_WORD.findall(text.lower()), ""]
+            found.update(zip(words[1:], words, words[2:]))
+        places = pd.DataFrame(sorted(found), columns=["word", "before", "after"], dtype=object)
+        yield pd.DataFrame({
+            "features": [_word_features(w) for w in places["word"]], "place": places["before"] + " " + places["after"],
+        })
 
 
 def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,7 +140,7 @@ def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_terms: int = 1_000,
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
     id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
 ) -> ToxicityModel:
     """Learn insulting words and the weights of clause patterns from labelled documents.
@@ -171,26 +175,19 @@ def learn_toxicity(
     )
     by_chance = math.log(max(2, counts.where("toxic + clean > 1").count())) + 2
     evidence = math.log(total / toxic)
-    candidates = frozenset(
-        r["feature"] for r in
-        counts.where((F.col("toxic") * evidence >= by_chance) & (F.col("clean") <= 0.02 * F.col("toxic")))
-        .orderBy(F.desc("toxic"), "feature").limit(max_terms).collect()
+    candidates = stored(
+        counts.where((F.col("toxic") * evidence >= by_chance) & (F.col("clean") <= 0.02 * F.col("toxic"))).select("feature"),
+        "insult-candidates",
     )
-
-    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = {place for text in batch["text"] for place in _neighbours(text, candidates)}
-            yield pd.DataFrame(sorted(found), columns=["feature", "place"], dtype=object)
-
     terms = [
         r["feature"] for r in
-        rows.where("toxic = 1").mapInPandas(places, "feature string, place string").distinct()
+        rows.where("toxic = 1").mapInPandas(_neighbours, "features array<string>, place string")
+        .select(F.explode("features").alias("feature"), "place")
+        .join(candidates, "feature", "left_semi").distinct()
         .groupBy("feature").count().where(F.col("count") * evidence >= by_chance).collect()
     ]
-    insults: list[str] = []
-    for term in sorted(terms, key=lambda t: (len(t), t)):
-        if not any(term.startswith(shorter) for shorter in insults):
-            insults.append(term)
+    known_terms = frozenset(terms)
+    insults = [t for t in sorted(terms, key=lambda t: (len(t), t)) if not any(t[:n] in known_terms for n in _PREFIXES if n < len(t))]
     shared = rows.sparkSession.sparkContext.broadcast(insults)
 
     @F.pandas_udf("string")

@@ -238,6 +238,21 @@ def test_toxicity_learns_words_and_context(spark):
     assert toxicity.learn_toxicity(docs.drop("toxic"), docs.drop("text").limit(0)).insults == []
 
 
+def test_copied_toxic_text_hides_no_insults(spark):
+    # Made-up words stand for insults; the copied text is made up too.
+    rng = random.Random(7)
+    plain = ["".join(rng.choices("abcde", k=6)) for _ in range(300)]
+    copied = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(400))
+    rows = []
+    for i in range(600):
+        words = rng.choices(plain, k=30)
+        if i % 6 == 0:
+            words[rng.randrange(30)] = "glorbish"
+        rows.append((i, copied if i % 3 == 1 else " ".join(words), int(i % 6 == 0 or i % 3 == 1)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert toxicity.learn_toxicity(docs.drop("toxic"), docs.drop("text")).insults == ["glo"]
+
+
 def test_repeated_lines_match_brute_force(spark):
     rng = random.Random(8)
     lines = [" ".join(rng.choices("abcdefgh", k=rng.choice((2, 5, 7)))) for _ in range(60)]
