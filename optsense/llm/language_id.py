@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optsense.llm.texts import slices
@@ -62,24 +63,53 @@ def _keys(columns: np.ndarray, first: int, last: int) -> np.ndarray:
     return out
 
 
+def _gram_keys(grams: pd.Series) -> pd.Series:
+    """Keys of equally long character sequences, as signed numbers."""
+    if grams.empty:
+        return pd.Series(dtype="int64")
+    columns = np.frombuffer("".join(grams).encode("utf-32-le"), dtype="<u4").reshape(len(grams), -1).T[::-1]
+    return pd.Series(_keys(columns, 0, len(columns)).view(np.int64))
+
+
 @dataclass
 class _Table:
-    """Values per language under sorted keys."""
+    """Values per language under hashed keys, dealt by key to broadcast blocks of sorted arrays."""
 
-    keys: np.ndarray
-    values: np.ndarray
+    blocks: list[Broadcast]
+    width: int
 
     @classmethod
-    def of(cls, grams: pd.Index, values: np.ndarray) -> _Table:
-        length = len(grams[0])
-        columns = np.frombuffer("".join(grams).encode("utf-32-le"), dtype="<u4").reshape(-1, length).T[::-1]
-        keys = _keys(columns, 0, length)
-        order = np.argsort(keys)
-        return cls(keys[order], values[order].astype(np.float32))
+    def of(cls, rows: DataFrame, width: int, block_values: int) -> _Table:
+        """``rows`` has ``key`` and ``values``. The driver holds one block at a time."""
+        n = max(1, -(-rows.count() * width // block_values))
+        blocks = []
+        for i in range(n):
+            block = rows.where(F.pmod("key", F.lit(n)) == i).select("key", "values").toArrow()
+            keys = block["key"].to_numpy().view(np.uint64)
+            values = block["values"].combine_chunks().flatten().to_numpy().astype(np.float32).reshape(-1, width)
+            order = np.argsort(keys)
+            blocks.append(rows.sparkSession.sparkContext.broadcast((keys[order], values[order])))
+        return cls(blocks, width)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return at, self.keys[at] == keys
+        """The values under ``keys``, and which keys are known; values of others mean nothing."""
+        if len(self.blocks) == 1:
+            return self._search(self.blocks[0], keys)
+        values, found = np.zeros((len(keys), self.width), np.float32), np.zeros(len(keys), bool)
+        block_of = keys.view(np.int64) % len(self.blocks)
+        for i, block in enumerate(self.blocks):
+            here = np.flatnonzero(block_of == i)
+            if len(here):
+                values[here], found[here] = self._search(block, keys[here])
+                vars(block).pop("_value", None)  # a task holds one block at a time
+        return values, found
+
+    def _search(self, block: Broadcast, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        known, values = block.value
+        if not len(known):
+            return np.zeros((len(keys), self.width), np.float32), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return values[at], known[at] == keys
 
 
 @dataclass
@@ -87,8 +117,8 @@ class LanguageModels:
     """Character models of all languages and the cross-entropy each text of its own stays under.
 
     ``grams[n]`` has log probabilities of n characters' last one after the others, ``backoffs[n]``
-    the log weight that n - 1 characters leave to the shorter history. Both are sorted arrays of
-    hashed keys. ``mean`` and ``spread`` describe the training text's loss per character.
+    the log weight that n - 1 characters leave to the shorter history. ``mean`` and ``spread``
+    describe the training text's loss per character.
     """
 
     languages: list[str]
@@ -99,53 +129,75 @@ class LanguageModels:
     spread: np.ndarray
 
     @classmethod
-    def fit(cls, counts: pd.DataFrame) -> LanguageModels:
-        """``counts`` has a row per ``gram`` of ``ORDER`` characters, a column per language."""
-        by_order = {ORDER: counts.astype(float)}
+    def fit(cls, counts: DataFrame, languages: list[str], block_values: int) -> LanguageModels:
+        """``counts`` has the count ``n`` of each ``lang`` and ``gram`` of ``ORDER`` characters."""
+        width = len(languages)
+
+        def each(value: Callable[[int], Column]) -> Column:
+            return F.array(*(value(k).cast("double") for k in range(width)))
+
+        def c(k: int) -> Column:
+            return F.col("c")[k]
+
+        key = F.pandas_udf(_gram_keys, "long")
+        by_order = {ORDER: stored(
+            counts.groupBy("gram").agg(each(lambda k: F.sum(F.when(F.col("lang") == languages[k], F.col("n")).otherwise(0))).alias("c")),
+            "sequences",
+        )}
         for n in range(ORDER - 1, 0, -1):  # in how many histories a shorter sequence was seen
-            longer = by_order[n + 1]
-            by_order[n] = (longer > 0).astype(float).groupby(longer.index.str[1:]).sum()
-        floor = np.full(counts.shape[1], -np.log(len(by_order[1]) + 1.0))
+            by_order[n] = stored(
+                by_order[n + 1].groupBy(F.substring("gram", 2, n).alias("gram")).agg(each(lambda k: F.count_if(c(k) > 0)).alias("c")),
+                "sequences",
+            )
+        floor = np.full(width, -np.log(by_order[1].count() + 1.0))
         grams, backoffs = {}, {}
-        shorter = pd.DataFrame(np.exp(floor)[None, :], index=[""], columns=counts.columns)
+        shorter = counts.sparkSession.range(1).select(F.lit("").alias("rest"), each(lambda k: F.lit(float(np.exp(floor[k])))).alias("base"))
         for n in range(1, ORDER + 1):
-            c = by_order[n]
-            once, twice = (c == 1).sum(), (c == 2).sum()
-            discount = (once / (once + 2 * twice).clip(lower=1)).clip(0.1, 0.9)
-            history = c.index.str[:-1]
-            total = c.groupby(history).sum()
-            kept = (discount * (c > 0)).groupby(history).sum() / total.where(total > 0, 1)
-            kept = kept.where(total > 0, 1.0)
-            base = shorter.loc[c.index.str[1:]].to_numpy()
-            seen = total.loc[history].to_numpy()
-            p = np.clip(c - discount, 0, None).to_numpy() / np.where(seen > 0, seen, 1)
-            p = p + kept.loc[history].to_numpy() * base
-            shorter = pd.DataFrame(p, index=c.index, columns=c.columns)
-            grams[n] = _Table.of(c.index, np.log(p))
+            seen = by_order[n].agg(
+                each(lambda k: F.count_if(c(k) == 1)).alias("once"), each(lambda k: F.count_if(c(k) == 2)).alias("twice")
+            ).first()
+            once, twice = np.array(seen["once"]), np.array(seen["twice"])
+            discount = (once / np.maximum(once + 2 * twice, 1)).clip(0.1, 0.9).tolist()
+            rows = by_order[n].withColumns({"history": F.substring("gram", 1, n - 1), "rest": F.substring("gram", 2, n - 1)})
+            histories = stored(
+                rows.groupBy("history").agg(each(lambda k: F.sum(c(k))).alias("total"), each(lambda k: F.count_if(c(k) > 0)).alias("kinds"))
+                .select("history", "total", each(
+                    lambda k: F.coalesce(F.try_divide(F.col("kinds")[k] * discount[k], F.col("total")[k]), F.lit(1.0))
+                ).alias("kept")),
+                "histories",
+            )
+            shares = rows.join(histories, "history").join(shorter, "rest").select("gram", "c", each(
+                lambda k: F.coalesce(F.try_divide(F.greatest(c(k) - discount[k], F.lit(0.0)), F.col("total")[k]), F.lit(0.0))
+                + F.col("kept")[k] * F.col("base")[k]
+            ).alias("p"))
+            shares = stored(shares.select("*", key("gram").alias("key"), F.transform("p", F.ln).alias("values")), "shares")
+            grams[n] = _Table.of(shares, width, block_values)
             if n > 1:
-                backoffs[n] = _Table.of(kept.index, np.log(kept.to_numpy()))
+                logs = histories.select(key("history").alias("key"), F.transform("kept", F.ln).alias("values"))
+                backoffs[n] = _Table.of(stored(logs, "backoffs"), width, block_values)
             else:
-                floor = floor + np.log(kept.to_numpy()[0])
-        weight = counts.to_numpy() / counts.sum().to_numpy()
-        loss = -np.log(shorter.to_numpy())
-        mean = (weight * loss).sum(axis=0)
-        spread = np.sqrt((weight * (loss - mean) ** 2).sum(axis=0))
-        return cls([str(c) for c in counts.columns], grams, backoffs, floor, mean, spread)
+                floor = floor + np.log(histories.first()["kept"])
+            shorter = shares.select(F.col("gram").alias("rest"), F.col("p").alias("base"))
+        loss = F.col("values")
+        sums = shares.agg(
+            each(lambda k: F.sum(c(k))).alias("n"), each(lambda k: F.sum(-c(k) * loss[k])).alias("loss"),
+            each(lambda k: F.sum(c(k) * loss[k] * loss[k])).alias("square"),
+        ).first()
+        mean = np.array(sums["loss"]) / np.array(sums["n"])
+        spread = np.sqrt(np.maximum(np.array(sums["square"]) / np.array(sums["n"]) - mean**2, 0))
+        return cls(languages, grams, backoffs, floor, mean, spread)
 
     def _log_p(self, columns: np.ndarray, n: int = ORDER) -> np.ndarray:
         """Log probability of each character in each language, by the longest known history."""
         if n == 0:
             return np.tile(self.floor.astype(np.float32), (columns.shape[1], 1))
-        table = self.grams[n]
-        at, found = table.find(_keys(columns, 0, n))
-        out = table.values[at]
+        out, found = self.grams[n].find(_keys(columns, 0, n))
         if not found.all():
             rest = columns[:, ~found]
             lower = self._log_p(rest, n - 1)
             if n > 1:
-                backoff = self.backoffs[n]
-                at, known = backoff.find(_keys(rest, 1, n))
-                lower = lower + np.where(known[:, None], backoff.values[at], 0)
+                backoff, known = self.backoffs[n].find(_keys(rest, 1, n))
+                lower = lower + np.where(known[:, None], backoff, 0)
             out[~found] = lower
         return out
 
@@ -186,13 +238,14 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def learn_languages(
-    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_grams: int = 2_000_000
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", block_values: int = 1 << 23
 ) -> LanguageModels | None:
     """Fit one model per language on all rows whose text and language are known.
 
-    Sequences of four characters are counted in every row. The models keep the ``max_grams`` most
-    frequent ones of all languages together, which bounds what the driver and the tasks hold; only
-    very large alphabets reach that. None if no row has a letter and a language.
+    Sequences of four characters are counted in every row, and the models keep all of them. The
+    driver and the tasks look them up in blocks of about ``block_values`` numbers, one at a time,
+    so large alphabets and many languages take more blocks, not more memory. None if no row has a
+    letter and a language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
     counts = stored(
@@ -200,10 +253,8 @@ def learn_languages(
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")),
         "character-counts",
     )
-    kept = counts.orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toPandas()
-    if kept.empty:
-        return None
-    return LanguageModels.fit(kept.pivot(index="gram", columns="lang", values="n").fillna(0).sort_index())
+    languages = [r["lang"] for r in counts.select("lang").distinct().orderBy("lang").collect()]
+    return LanguageModels.fit(counts, languages, block_values) if languages else None
 
 
 def identify_language(
@@ -228,11 +279,10 @@ def identify_language(
             F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
                      F.lit(None).cast("double").alias("cross_entropy"), F.lit(False).alias("accepted")),
         )
-    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     @F.pandas_udf(kind)
     def judged(texts: pd.Series) -> pd.DataFrame:
-        parts = [shared.value.judge(run, deviations) for _, run in slices(texts.tolist())]
+        parts = [models.judge(run, deviations) for _, run in slices(texts.tolist())]
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=[c.split()[0] for c in kind.split(", ")])
 
     return docs.withColumn("language", judged(F.col(text_col)))

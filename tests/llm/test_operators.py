@@ -217,6 +217,17 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.identify_language(docs, None).where("language.lang_pred != 'und'").count() == 0
 
 
+def test_rare_language_beside_a_large_alphabet(spark):
+    # Made-up texts: random ideographs have over two million sequences of four.
+    points = np.random.default_rng(5).integers(0x4E00, 0x9FA0, (42, 50_000))
+    rare = "sprook ventil marg dosk pravel ontrig "
+    rows = [("".join(map(chr, row)), "a") for row in points] + [(rare, "z")]
+    models = language_id.learn_languages(spark.createDataFrame(rows, "text string, lang string").repartition(8), block_values=1 << 20)
+    assert models.languages == ["a", "z"] and len(models.grams[4].blocks) > 1
+    found = language_id.identify_language(spark.createDataFrame([(rare,), (rows[0][0][:500],)], "text string"), models)
+    assert [r["lang_pred"] for r in found.select("language.*").collect()] == ["z", "a"]
+
+
 def test_toxicity_learns_words_and_context(spark):
     # Made-up words stand for insults.
     rng = random.Random(6)
