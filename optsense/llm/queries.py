@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optsense.llm.archives import archived_pages
+from optsense.llm.centroids import cluster_report, cluster_vectors
 from optsense.llm.decontamination import contamination, find_passages
 from optsense.llm.language_id import identify_language, learn_languages
 from optsense.llm.line_dedup import line_report, repeated_lines
 from optsense.llm.mixing import mix_sources
+from optsense.llm.packing import pack_documents
 from optsense.llm.sharding import shard_documents
 from optsense.llm.simhash import simhash_components
 from optsense.llm.texts import is_held_out
@@ -98,3 +102,17 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each document that repeat an earlier line, exactly or but for one word."""
     docs = _table(spark, data_dir, "documents")
     return line_report(docs, repeated_lines(docs))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings assigned to sixteen centroids in whole numbers, with the clusters' inertia."""
+    return cluster_report(*cluster_vectors(_table(spark, data_dir, "embeddings"), k=16, rounds=3, size=64, scale=64))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents packed into sequences of 2,048 tokens; the tokenizer lies in ``$TOKENIZER_DIR`` by default."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(_table(spark, data_dir, "documents"), tokenizer).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset",
+    )
