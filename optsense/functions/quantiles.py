@@ -1,8 +1,9 @@
 """Grouped quantiles that stay distributed.
 
 Values are first collapsed to a (group, value) -> weight histogram with a map-side partial
-aggregate, so a hot group shrinks to one row per distinct value before any shuffle. Only that
-histogram is ranked, per group, with a running sum.
+aggregate, so a hot group shrinks to one row per distinct value before any shuffle. That histogram
+is summed by ranges of values, which many tasks share, and only the range that holds a group's
+quantile is ranked value by value.
 """
 
 from __future__ import annotations
@@ -44,13 +45,19 @@ def exact_quantile(
     if not by:
         return _global_exact_quantile(hist, num, den, name, count_name)
     counted = F.when(F.col("_v").isNotNull(), F.col("_w")).otherwise(F.lit(0))
-    running = Window.partitionBy(*by).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    whole = Window.partitionBy(*by)
-    ranked = hist.withColumn("_cum", F.sum(counted).over(running)).withColumn(
-        "_tot", F.sum(counted).over(whole)
-    )
+    ranges = hist.groupBy(*by, _value_range("_v").alias("_range")).agg(F.sum(counted).alias("_n"))
+    in_order = Window.partitionBy(*by).orderBy("_range")
+    upto = F.sum("_n").over(in_order)
+    total = F.sum("_n").over(Window.partitionBy(*by))
+    reached = ranges.select(*by, "_range", (upto - F.col("_n")).alias("_before"), upto.alias("_upto"), total.alias("_tot"))
+    holds_it = (F.col("_upto") * den >= F.col("_tot") * num) & (F.col("_before") * den < F.col("_tot") * num)
+    # a group without values has one range, that of NULL
+    chosen = reached.where(holds_it | (F.col("_tot") == 0)).select(*[F.col(c).alias(f"_by_{c}") for c in by], "_range", "_before", "_tot")
+    same = _value_range("_v").eqNullSafe(F.col("_range"))
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    upto_value = F.sum(counted).over(Window.partitionBy(*by).orderBy("_v")) + F.col("_before")
+    ranked = hist.join(chosen, same).select(*by, "_v", "_tot", upto_value.alias("_cum"))
     reaches = F.col("_v").isNotNull() & (F.col("_cum") * den >= F.col("_tot") * num)
     return ranked.groupBy(*by).agg(
         F.min(F.when(reaches, F.col("_v"))).alias(name),
@@ -58,6 +65,16 @@ def exact_quantile(
     )
 
 
+def _value_range(value: str) -> Column:
+    """The number of the range a value lies in; it never falls as values rise, and is NULL for NULL.
+
+    Ranges are a thousandth wide near zero, and a thousandth of the value further out, so a group
+    has some thousands of them however many distinct values it holds.
+    """
+    v = F.col(value).cast("double")
+    return F.signum(v) * F.floor(F.log1p(F.abs(v)) * 1024)
+
+
 def flag_at_quantile(
     df: DataFrame,
     by: Sequence[str],

@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 
 from optsense.__main__ import available, main
+from optsense.plans import catalog
 
 
 def test_lists_every_query(capsys):
     names = available()
-    assert len(names) == 74 and "daily_sentiment" in names
+    assert {"daily_sentiment", "forest_stress"} <= set(names) and "quotes_path" not in names
+    assert all(names[name] is getattr(catalog, name) for name in names)
     assert main(["--list"]) == 0
     out = capsys.readouterr().out
     assert all(name in out for name in names)

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from optsense.functions import quantiles
 from optsense.functions.quantiles import approx_quantile, exact_quantile
 from optsense.functions.running import running_totals
 from optsense.operators.cleaning import underlying_coverage
@@ -32,6 +33,18 @@ def test_pooled_quantile_tells_large_neighbours_apart(spark):
         assert exact_quantile(df, [], "v", 0.95).first()["threshold"] == 2**53 + 1
 
 
+def test_large_group_is_ranked_by_ranges(spark):
+    # Made-up groups: one with a million distinct sizes, small ones with ties, signs, and no values.
+    large = spark.range(1_000_000).select(F.lit("large").alias("g"), F.pmod(F.col("id") * 7919, F.lit(1_000_003)).alias("v"), F.lit(2).alias("w"))
+    rows = [("ties", 1, 3), ("ties", 1, 1), ("ties", 9, 1), ("signs", -5, 1), ("signs", 0, 1), ("signs", 5, 1), ("none", None, 4), (None, 3, 1), ("half", 2, 1), ("half", None, 9)]
+    values = large.unionByName(spark.createDataFrame(rows, "g string, v long, w int"))
+    expected = sorted((i * 7919) % 1_000_003 for i in range(1_000_000))
+    found = {r["g"]: (r["threshold"], r["n_values"]) for r in exact_quantile(values, ["g"], "v", 0.95, weight="w").collect()}
+    assert found == {"large": (expected[949_999], 2_000_000), "ties": (9, 5), "signs": (5, 3), "none": (None, 0), None: (3, 1), "half": (2, 1)}
+    ranges = large.groupBy(quantiles._value_range("v")).count()
+    assert ranges.agg(F.max("count")).first()[0] < 2_000
+
+
 @pytest.mark.parametrize("n", [1, 7, 150, 400])
 def test_approximate_quantile_keeps_its_rank_error(spark, n):
     df = spark.range(1, n + 1).select(F.lit("a").alias("g"), F.col("id").alias("v"))
