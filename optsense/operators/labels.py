@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from optsense.functions.quantiles import approx_quantile, exact_quantile, flag_at_quantile
@@ -115,6 +115,26 @@ def label_high_vol(
     return _label(features, threshold, by, "IV_Proxy", "HighVol")
 
 
+def label_next_day(labelled: DataFrame, label: str = "HighVol", name: str = "NextHighVol", by: Sequence[str] = BY_SYMBOL) -> DataFrame:
+    """Add ``next_date``, the group's next later date among these rows, and ``name``, its ``label``.
+
+    All rows of a day carry the same label. Rows of a group's last day are dropped. The window
+    holds one group's daily rows, latest first, so the nearest later day is the last one before a row.
+    """
+    later = Window.partitionBy(*by).orderBy(-F.unix_date(DATE)).rangeBetween(Window.unboundedPreceding, -1)
+    following = labelled.withColumn("_next", F.last(F.struct(F.col(DATE).alias("day"), F.col(label).alias("label"))).over(later))
+    return following.filter(F.col("_next").isNotNull()).select(
+        *labelled.columns, F.col("_next.day").alias("next_date"), F.col("_next.label").alias(name)
+    )
+
+
+def in_years(df: DataFrame, years: Sequence[int], date: str = DATE) -> DataFrame:
+    """Rows whose ``date`` lies in ``years``; the whole span reaches the scan as a date range."""
+    first, last = f"{min(years):04d}-01-01", f"{max(years):04d}-12-31"
+    spanned = df.filter(F.col(date).between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return spanned.filter(F.year(date).isin(list(years)))
+
+
 def split_by_year(
     df: DataFrame,
     train: Sequence[int] = TRAIN_YEARS,
@@ -130,8 +150,7 @@ def train_test(
     df: DataFrame, train: Sequence[int] = TRAIN_YEARS, test: Sequence[int] = TEST_YEARS
 ) -> tuple[DataFrame, DataFrame]:
     """The chronological holdout as two frames (train years, test years)."""
-    year = F.year(DATE)
-    return df.filter(year.isin(list(train))), df.filter(year.isin(list(test)))
+    return in_years(df, train), in_years(df, test)
 
 
 def split_random(df: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:

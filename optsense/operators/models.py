@@ -122,6 +122,30 @@ def forest_stress(
     return positive_probability(scored).drop("features", "rawPrediction")
 
 
+def forest_stress_daily(
+    train: DataFrame,
+    features: Sequence[str] = STRESS_FOREST_FEATURES,
+    label: str = "HighStress",
+    weight: str = WEIGHT,
+    trees: int = 300,
+    depth: int = 10,
+    seed: int = 42,
+    partitions: int = 5,
+) -> PipelineModel:
+    """A forest like ``forest_stress``, fitted on daily rows that count ``weight`` times each."""
+    rf = RandomForestClassifier(
+        featuresCol="features", labelCol="_label", weightCol=weight, numTrees=trees, maxDepth=depth, seed=seed,
+        impurity="gini", bootstrap=True, maxMemoryInMB=1024, cacheNodeIds=True,
+    )
+    fit_rows = fixed_layout(train, [DATE], partitions).withColumn("_label", F.col(label).cast("double"))
+    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), rf]).fit(fit_rows)
+
+
+def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the model's ``prediction`` and positive-class ``probability``."""
+    return positive_probability(model.transform(rows)).drop("features", "rawPrediction")
+
+
 def forest_high_vol(
     train: DataFrame,
     test: DataFrame,
@@ -140,5 +164,4 @@ def forest_high_vol(
     )
     fit_rows = fixed_layout(train, [DATE], partitions).withColumn("_label", F.col(label).cast("double"))
     model = Pipeline(stages=[assembler, rf]).fit(fit_rows)
-    scored = model.transform(test)
-    return positive_probability(scored).drop("features", "rawPrediction"), model
+    return score(model, test), model

@@ -23,8 +23,8 @@ from optsense.session import cut_lineage, fixed_layout
 
 PCS = ("pc1", "pc2", "pc3")
 
-#: Partitions that k-means rows are laid out in, whatever the session shuffles with.
-_LAYOUT_PARTITIONS = 32
+#: Rows of a partition that k-means reads: a round over them takes about as long as starting its task.
+_LAYOUT_ROWS = 20_000
 
 
 def _w(weight: str | None) -> Column:
@@ -254,6 +254,15 @@ def wcss(df: DataFrame, cluster: str, vector: Sequence[str], weight: str | None
     return cluster_quality(df, cluster, [], vector, weight)[1]
 
 
+def lay_out(projected: DataFrame, vector: Sequence[str] = PCS) -> DataFrame:
+    """Store rows for k-means by their values, so that fits don't depend on how rows were shuffled.
+
+    The number of partitions follows from the number of rows, whatever the session shuffles with.
+    ``projected`` is read twice, so it should have a short lineage, as ``fit_regime_space`` gives it.
+    """
+    return cut_lineage(fixed_layout(projected, vector, 1 + projected.count() // _LAYOUT_ROWS))
+
+
 def kmeans_regimes(
     projected: DataFrame,
     k: int = 3,
@@ -261,16 +270,16 @@ def kmeans_regimes(
     weight: str | None = WEIGHT,
     vector: Sequence[str] = PCS,
     max_iter: int = 10_000,
+    is_laid_out: bool = False,
 ) -> tuple[DataFrame, object]:
     """Fit k-means on the PC vectors; add ``prediction`` numbered by ascending pc1 of cluster means.
 
     Returns the assigned rows and the fitted model. Rows with equal vectors share a cluster.
     The fit runs until the centres move less than Spark's default tolerance, so rows end up nearest
     the mean of their own cluster; if ``max_iter`` rounds don't get there, that is an error. Rows
-    are laid out by their values before the fit, so it doesn't depend on how they were shuffled.
+    go through ``lay_out`` first, unless the caller says that they have.
     """
-    laid_out = fixed_layout(projected, vector, _LAYOUT_PARTITIONS)
-    data = laid_out.withColumn("_vec", array_to_vector(F.array(*[F.col(c) for c in vector])))
+    data = (projected if is_laid_out else lay_out(projected, vector)).withColumn("_vec", array_to_vector(F.array(*[F.col(c) for c in vector])))
     km = KMeans(k=k, seed=seed, featuresCol="_vec", predictionCol="_raw", maxIter=max_iter)
     if weight:
         km = km.setWeightCol(weight)
@@ -297,15 +306,18 @@ def kmeans_sweep(
     seed: int = 1,
     weight: str | None = WEIGHT,
     parallelism: int = 4,
+    is_laid_out: bool = False,
 ) -> DataFrame:
     """One row per k: silhouette over the unscaled metrics, over the PCs, and the fit's WCSS.
 
-    ``projected`` should have a short lineage (such as ``fit_regime_space`` output over
-    checkpointed days): every fit and score reads it. The fits are independent, so up to ``parallelism`` run at once (as Spark ML's own model
-    selection does); each k keeps its seed, so the result does not depend on the order.
+    Rows go through ``lay_out`` once, unless the caller says that they have. The fits are
+    independent, so up to ``parallelism`` run at once (as Spark ML's own model selection does);
+    each k keeps its seed, so the result does not depend on the order.
     """
+    laid_out = projected if is_laid_out else lay_out(projected)
+
     def score(k: int) -> tuple:
-        assigned, _ = kmeans_regimes(projected, k, seed, weight)
+        assigned, _ = kmeans_regimes(laid_out, k, seed, weight, is_laid_out=True)
         # Short lineage (a model transform over a checkpoint): cached, not checkpointed.
         assigned = assigned.persist()
         try:

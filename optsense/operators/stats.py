@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from optsense.functions.distributions import f_tail
 from optsense.functions.quantiles import interpolated_quantiles
-from optsense.schema import BY_SYMBOL, DATE, METRICS, WEIGHT
+from optsense.schema import BY_SYMBOL, DATE, METRICS, OTHER_PHASE, WEIGHT
 
 
 def metric_rows(
@@ -185,3 +186,35 @@ def phase_box_stats(
     return fenced.select(
         *group, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"
     )
+
+
+def phase_difference_test(
+    daily: DataFrame, by: Sequence[str] = BY_SYMBOL, metrics: Sequence[str] = METRICS
+) -> DataFrame:
+    """Per group and metric, whether its mean differs between market phases (one-way analysis of variance).
+
+    Each day counts once; days outside every phase are left out. ``eta_squared`` is the share of
+    the variance that phases explain, and ``p_value`` the probability of an ``f_stat`` at least as
+    large if all phase means were equal. They are NULL with fewer than two phases or without
+    different values within any phase.
+    """
+    long = metric_rows(daily.filter(F.col("Market_Phase") != OTHER_PHASE), [*by, "Market_Phase"], metrics, weight=None)
+    value = F.col("value")
+    phases = long.groupBy(*by, "metric", "Market_Phase").agg(
+        F.count(value).alias("n"), F.avg(value).alias("mean"), (F.var_pop(value) * F.count(value)).alias("squares"),
+        (F.min(value) < F.max(value)).alias("varies"),
+    )
+    group = Window.partitionBy(*by, "metric")
+    grand_mean = F.sum(F.col("n") * F.col("mean")).over(group) / F.sum("n").over(group)
+    sums = phases.withColumn("apart", F.col("n") * (F.col("mean") - grand_mean) ** 2).groupBy(*by, "metric").agg(
+        F.sum("n").alias("n_days"), F.count_if(F.col("n") > 0).alias("n_phases"), F.sum("apart").alias("_between"),
+        F.sum("squares").alias("_within"), F.coalesce(F.bool_or("varies"), F.lit(False)).alias("_varies"),
+    )
+    between, within = F.col("n_phases") - 1, F.col("n_days") - F.col("n_phases")
+    is_defined = (F.col("n_phases") >= 2) & F.col("_varies")
+    ratio = F.when(is_defined, F.try_divide(F.col("_between") / between, F.col("_within") / within))
+    share = F.when(is_defined, F.try_divide("_between", F.col("_between") + F.col("_within")))
+    return sums.select(
+        *by, "metric", "n_days", "n_phases", ratio.alias("f_stat"), share.alias("eta_squared"),
+        f_tail(ratio, between, within).alias("p_value"),
+    )

@@ -7,8 +7,6 @@ Queries that write (exports, jobs, streams) put their output in a fresh folder u
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +18,10 @@ from optsense.schema import (
     METRICS,
     QUOTE_COLUMNS,
     SYMBOL,
+    TEST_YEARS,
     WEIGHT,
 )
-from optsense.session import cut_lineage, fresh_folder
+from optsense.session import cut_lineage, fresh_folder, stored
 from optsense.sources import sinks, tables
 from optsense.streaming import daily as streams
 
@@ -352,6 +351,11 @@ def phase_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.phase_box_stats(_weighted_daily(spark, data_dir))
 
 
+def phase_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per underlying and metric, whether it really differs between market phases."""
+    return stats.phase_difference_test(daily_sentiment(spark, data_dir))
+
+
 # Regimes ------------------------------------------------------------------------------------
 
 
@@ -454,18 +458,13 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.regression_metrics(models.predict_regression(model, test), "IV_Proxy", weight=WEIGHT)
 
 
-def _log_auc(model: str, scored: DataFrame, label: str) -> None:
-    auc = evaluation.roc_auc(scored, label, "probability").first()["auc"]
-    logging.getLogger(__name__).info("%s: area under the ROC curve on its holdout %s", model, auc)
-
-
 def logistic_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised logistic model of high stress on two scaled features; 2022 predictions."""
     days = cut_lineage(labels.label_high_stress_days(_model_days(spark, data_dir)))
     train, test = labels.train_test(days)
     scored = cut_lineage(models.logistic_stress(train, test))
     rows = labels.expand_to_quotes(
-        _clean(spark, data_dir), scored.select(SYMBOL, DATE, "HighStress", "probability", "prediction")
+        labels.in_years(_clean(spark, data_dir), TEST_YEARS), scored.select(SYMBOL, DATE, "HighStress", "probability", "prediction")
     )
     rows = cut_lineage(rows.select(*CONTRACT_COLUMNS, "HighStress", "probability", "prediction"))
     sinks.export_predictions(rows, fresh_folder(spark, "logistic-predictions"), "HighStress", CONTRACT_COLUMNS)
@@ -473,26 +472,32 @@ def logistic_stress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_stress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """300-tree forest for high stress on eight quote-level features; 2022 predictions."""
+    """300-tree forest for high stress on eight quote-level features; 2022 predictions, written with their AUC."""
+    out = fresh_folder(spark, "forest_stress")
     rows = jobs.stress_forest_rows(_clean(spark, data_dir), cut_lineage(_model_days(spark, data_dir)))
-    train, test = labels.train_test(cut_lineage(rows))
-    scored = cut_lineage(models.forest_stress(train, test))
-    sinks.export_predictions(scored, fresh_folder(spark, "forest-predictions"), "HighStress", CONTRACT_COLUMNS)
-    _log_auc("stress forest", scored, "HighStress")
+    scored, auc = jobs.scored_stress_quotes(stored(rows, "stress-rows"), out)
+    jobs.write_report(spark, out, {"test_auc": auc})
     return scored.select(*CONTRACT_COLUMNS, "HighStress", "prediction", "probability")
 
 
+def stress_forest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high-stress forest on weighted daily rows, checked against the one on quote rows."""
+    out = fresh_folder(spark, "stress_forest_daily")
+    days = jobs.daily_stress_forest_job(spark, quotes_path(data_dir), phases_path(data_dir), out).output
+    return days.select(SYMBOL, DATE, "HighStress", WEIGHT, "prediction", "probability")
+
+
 def _high_vol_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_folder(spark, "forest_high_vol")
     labelled = cut_lineage(features.repartition_by_date(label_high_vol(spark, data_dir)))
-    train, test = labels.train_test(labelled)
-    scored, _ = models.forest_high_vol(train, test)
-    return cut_lineage(scored)
+    scored, auc = jobs.scored_high_vol_days(labelled, out)
+    jobs.write_report(spark, out, {"test_auc": auc})
+    return scored
 
 
 def forest_high_vol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """200-tree forest for high-volatility days on fourteen daily features; 2022 predictions."""
+    """200-tree forest for high-volatility days on fourteen daily features; 2022 predictions, written with their AUC."""
     scored = _high_vol_scored(spark, data_dir)
-    _log_auc("high-volatility forest", scored, "HighVol")
     return scored.select(SYMBOL, DATE, "UNDERLYING_LAST", "HighVol", "prediction", "probability")
 
 
@@ -559,6 +564,12 @@ def high_vol_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.high_vol_forest_job(spark, quotes_path(data_dir), phases_path(data_dir), out).output
 
 
+def next_day_high_vol_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: forecasts whether an underlying's next day is a high-volatility day, and AUC."""
+    out = fresh_folder(spark, "next_day_high_vol_job")
+    return jobs.next_day_high_vol_job(spark, quotes_path(data_dir), phases_path(data_dir), out).output
+
+
 def sentiment_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: quote-weighted statistics and chart data, written out."""
     out = fresh_folder(spark, "sentiment_statistics_job")

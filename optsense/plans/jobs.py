@@ -18,8 +18,10 @@ from optsense.operators.features import daily_features, repartition_by_date
 from optsense.operators.labels import (
     drop_incomplete_features,
     expand_to_quotes,
+    in_years,
     label_high_stress_days,
     label_high_vol,
+    label_next_day,
     model_days,
     split_random,
     train_test,
@@ -27,11 +29,13 @@ from optsense.operators.labels import (
 from optsense.operators.models import (
     forest_high_vol,
     forest_stress,
+    forest_stress_daily,
     logistic_stress,
     predict_regression,
     regress_iv_proxy,
+    score,
 )
-from optsense.operators.regimes import fit_regime_space, kmeans_regimes, kmeans_sweep
+from optsense.operators.regimes import fit_regime_space, kmeans_regimes, kmeans_sweep, lay_out
 from optsense.operators.sentiment import daily_sentiment
 from optsense.operators.stats import (
     describe_metrics,
@@ -47,9 +51,11 @@ from optsense.schema import (
     QUOTE_SCHEMA,
     STRESS_FOREST_FEATURES,
     SYMBOL,
+    TEST_YEARS,
+    TRAIN_YEARS,
     WEIGHT,
 )
-from optsense.session import cut_lineage
+from optsense.session import cut_lineage, stored
 from optsense.sources.sinks import (
     export_csv,
     export_predictions,
@@ -74,6 +80,14 @@ DAY_PREDICTION_DDL = (
     "UNDERLYING_SYMBOL string, QUOTE_DATE date, UNDERLYING_LAST double, HighVol int, "
     "prediction double, probability double"
 )
+NEXT_DAY_DDL = (
+    "UNDERLYING_SYMBOL string, QUOTE_DATE date, UNDERLYING_LAST double, next_date date, HighVol int, "
+    "NextHighVol int, prediction double, probability double"
+)
+STRESS_DAY_DDL = (
+    "UNDERLYING_SYMBOL string, QUOTE_DATE date, n_quotes bigint, HighStress int, prediction double, "
+    "probability double"
+)
 DESCRIBE_DDL = (
     "UNDERLYING_SYMBOL string, metric string, n bigint, mean double, std double, min double, "
     "q25 double, median double, q75 double, max double"
@@ -89,7 +103,8 @@ class JobResult:
     report: dict = field(default_factory=dict)
 
 
-def _report(spark: SparkSession, out: str, report: dict) -> None:
+def write_report(spark: SparkSession, out: str, report: dict) -> None:
+    """Write reported figures as one small table, ``report``, in the folder ``out``."""
     rows = [(k, str(v)) for k, v in report.items()]
     export_single_csv(spark.createDataFrame(rows, "name string, value string"), f"{out}/report")
 
@@ -107,7 +122,7 @@ def daily_sentiment_job(
     report = {"raw_rows": counts["raw_rows"], "clean_rows": counts["clean_rows"]}
     daily = daily_sentiment(clean_quotes(quotes), phases)
     export_sorted_csv(daily, f"{out}/daily_sentiment", [DATE, SYMBOL])
-    _report(spark, out, report)
+    write_report(spark, out, report)
     return JobResult(read_csv_typed(spark, f"{out}/daily_sentiment", SENTIMENT_DDL), report)
 
 
@@ -119,7 +134,7 @@ def quote_sample_job(
     counts = clean_quote_count(quotes).first()
     report = {"raw_rows": counts["raw_rows"], "clean_rows": counts["clean_rows"]}
     export_single_csv(sample_quotes(clean_quotes(quotes), fraction, seed), f"{out}/sample")
-    _report(spark, out, report)
+    write_report(spark, out, report)
     return JobResult(read_csv_typed(spark, f"{out}/sample", SAMPLE_DDL), report)
 
 
@@ -129,7 +144,7 @@ def current_quotes_job(spark: SparkSession, quotes_path: str, out: str) -> JobRe
     written = spark.read.parquet(f"{out}/current_quotes")
     totals = written.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_rows"), F.lit(0))).first()
     report = {"current_rows": totals[0], "clean_rows": totals[1]}
-    _report(spark, out, report)
+    write_report(spark, out, report)
     return JobResult(written, report)
 
 
@@ -160,15 +175,16 @@ def regime_clustering_job(
     shares = pca.explained_variance(spark).collect()
     for r in shares:
         report[f"variance_share_{r['component']}"] = r["variance_share"]
-    sweep = kmeans_sweep(projected, ks, seed)
+    laid_out = lay_out(projected)
+    sweep = kmeans_sweep(laid_out, ks, seed, is_laid_out=True)
     export_csv(sweep, f"{out}/sweep")
     for r in sweep.collect():
         report[f"k{r['k']}"] = f"silhouette={r['silhouette']} silhouette_pca={r['silhouette_pca']} wcss={r['wcss']}"
-    assigned, _ = kmeans_regimes(projected, k, seed)
+    assigned, _ = kmeans_regimes(laid_out, k, seed, is_laid_out=True)
     assigned = cut_lineage(assigned.select(SYMBOL, DATE, *METRICS, "prediction"))
     rows = expand_to_quotes(clean, assigned).select(SYMBOL, DATE, *METRICS, "prediction")
     export_csv(rows, f"{out}/assignments")
-    _report(spark, out, report)
+    write_report(spark, out, report)
     return JobResult(read_csv_typed(spark, f"{out}/assignments", ASSIGNMENT_DDL), report)
 
 
@@ -181,51 +197,127 @@ def stress_logistic_job(
     train, test = train_test(labelled)
     scored = cut_lineage(logistic_stress(train, test))
     report["test_auc"] = roc_auc(scored, "HighStress", "probability", WEIGHT).first()["auc"]
-    rows = expand_to_quotes(clean, scored.select(SYMBOL, DATE, "HighStress", "prediction", "probability"))
+    rows = expand_to_quotes(
+        in_years(clean, TEST_YEARS), scored.select(SYMBOL, DATE, "HighStress", "prediction", "probability")
+    )
     export_predictions(rows, f"{out}/predictions", "HighStress", CONTRACT_COLUMNS)
-    _report(spark, out, report)
+    write_report(spark, out, report)
     return JobResult(read_csv_typed(spark, f"{out}/predictions", QUOTE_PREDICTION_DDL), report)
 
 
 def stress_forest_rows(clean: DataFrame, days: DataFrame) -> DataFrame:
-    """Quote rows with their day's labels and the eight forest features, incomplete rows dropped."""
+    """Quote rows of the training and test years with their day's labels and the eight forest
+    features, incomplete rows dropped. Labels take all years into account."""
     labelled = label_high_stress_days(days).select(SYMBOL, DATE, *METRICS, "HighStress")
     extra = [c for c in STRESS_FOREST_FEATURES if c not in METRICS]
-    rows = expand_to_quotes(clean, labelled, extra=extra)
+    rows = expand_to_quotes(in_years(clean, [*TRAIN_YEARS, *TEST_YEARS]), labelled, extra=extra)
     return drop_incomplete_features(rows, STRESS_FOREST_FEATURES)
 
 
+def scored_stress_quotes(rows: DataFrame, out: str, trees: int = 300) -> tuple[DataFrame, float | None]:
+    """Fit the stress forest on the training years of stored ``stress_forest_rows``.
+
+    Writes the test year's predictions to ``out``; returns them, with the area under their ROC curve.
+    """
+    train, test = train_test(rows)
+    scored = stored(forest_stress(train, test, trees=trees), "stress-scores")
+    export_predictions(scored, f"{out}/predictions", "HighStress", CONTRACT_COLUMNS)
+    return scored, roc_auc(scored, "HighStress", "probability").first()["auc"]
+
+
 def stress_forest_job(
     spark: SparkSession, quotes_path: str, phases_path: str | None, out: str, trees: int = 300
 ) -> JobResult:
     """High-stress labels, a 300-tree forest on quote features, written test predictions and AUC."""
     clean, days, report = _model_days(spark, quotes_path, phases_path)
-    train, test = train_test(stress_forest_rows(clean, days))
-    scored = cut_lineage(forest_stress(train, test, trees=trees))
-    report["test_auc"] = roc_auc(scored, "HighStress", "probability").first()["auc"]
-    export_predictions(scored, f"{out}/predictions", "HighStress", CONTRACT_COLUMNS)
-    _report(spark, out, report)
+    _, report["test_auc"] = scored_stress_quotes(stored(stress_forest_rows(clean, days), "stress-rows"), out, trees)
+    write_report(spark, out, report)
     return JobResult(read_csv_typed(spark, f"{out}/predictions", QUOTE_PREDICTION_DDL), report)
 
 
-def high_vol_forest_job(
-    spark: SparkSession, quotes_path: str, phases_path: str | None, out: str
+def stress_days(rows: DataFrame) -> DataFrame:
+    """``stress_forest_rows`` condensed to one row per underlying and day, counted in ``n_quotes``.
+
+    Label, put/call ratio and large-trade share are the day's own; the other features are means.
+    """
+    shared = ["HighStress", *[c for c in STRESS_FOREST_FEATURES if c in METRICS]]
+    means = [F.avg(F.col(c).cast("double")).alias(c) for c in STRESS_FOREST_FEATURES if c not in METRICS]
+    return rows.groupBy(SYMBOL, DATE).agg(*[F.max(c).alias(c) for c in shared], *means, F.count(F.lit(1)).alias(WEIGHT))
+
+
+def daily_stress_forest_job(
+    spark: SparkSession, quotes_path: str, phases_path: str | None, out: str, trees: int = 300
 ) -> JobResult:
-    """Complete daily features, high-volatility labels, a 200-tree forest, predictions and AUC."""
+    """A high-stress forest on weighted daily rows, set against the one on quote rows.
+
+    Fitting on days takes a fraction of the time, as a day stands for all its quotes. Each quote of
+    the test year takes its day's prediction; the report says to what share of them both forests
+    give the same one, and how well each ranks them.
+    """
+    clean, model_rows, report = _model_days(spark, quotes_path, phases_path)
+    rows = stored(stress_forest_rows(clean, model_rows), "stress-rows")
+    train, test = train_test(stored(stress_days(rows), "stress-days"))
+    scored = stored(score(forest_stress_daily(train, trees=trees), test), "stress-day-scores")
+    export_predictions(scored, f"{out}/daily_predictions", "HighStress", [SYMBOL, DATE, WEIGHT])
+    report["daily_test_auc"] = roc_auc(scored, "HighStress", "probability", WEIGHT).first()["auc"]
+
+    by_quote, report["quote_test_auc"] = scored_stress_quotes(rows, out, trees)
+    by_day = scored.select(SYMBOL, DATE, F.col("prediction").alias("_day_prediction"))
+    agrees = (F.col("prediction") == F.col("_day_prediction")).cast("double")
+    report["same_prediction_share"] = by_quote.join(by_day, [SYMBOL, DATE]).agg(F.avg(agrees)).first()[0]
+    write_report(spark, out, report)
+    return JobResult(read_csv_typed(spark, f"{out}/daily_predictions", STRESS_DAY_DDL), report)
+
+
+def scored_high_vol_days(labelled: DataFrame, out: str) -> tuple[DataFrame, float | None]:
+    """Fit the high-volatility forest on the training years of stored ``label_high_vol`` rows.
+
+    Writes the test year's predictions to ``out``; returns them, with the area under their ROC curve.
+    """
+    train, test = train_test(labelled)
+    scored = cut_lineage(forest_high_vol(train, test)[0])
+    export_predictions(scored, f"{out}/predictions", "HighVol", [SYMBOL, DATE, "UNDERLYING_LAST"])
+    return scored, roc_auc(scored, "HighVol", "probability").first()["auc"]
+
+
+def _labelled_days(spark: SparkSession, quotes_path: str, phases_path: str | None) -> tuple[DataFrame, dict]:
     quotes, phases = _inputs(spark, quotes_path, phases_path)
     counts = clean_quote_count(quotes).first()
-    report = {"raw_rows": counts["raw_rows"], "clean_rows": counts["clean_rows"]}
     labelled = cut_lineage(repartition_by_date(label_high_vol(daily_features(clean_quotes(quotes), phases))))
-    report["complete_days"] = labelled.count()
-    train, test = train_test(labelled)
-    scored, _ = forest_high_vol(train, test)
-    scored = cut_lineage(scored)
-    report["test_auc"] = roc_auc(scored, "HighVol", "probability").first()["auc"]
-    export_predictions(scored, f"{out}/predictions", "HighVol", [SYMBOL, DATE, "UNDERLYING_LAST"])
-    _report(spark, out, report)
+    return labelled, {"raw_rows": counts["raw_rows"], "clean_rows": counts["clean_rows"], "complete_days": labelled.count()}
+
+
+def high_vol_forest_job(
+    spark: SparkSession, quotes_path: str, phases_path: str | None, out: str
+) -> JobResult:
+    """Complete daily features, high-volatility labels, a 200-tree forest, predictions and AUC."""
+    labelled, report = _labelled_days(spark, quotes_path, phases_path)
+    _, report["test_auc"] = scored_high_vol_days(labelled, out)
+    write_report(spark, out, report)
     return JobResult(read_csv_typed(spark, f"{out}/predictions", DAY_PREDICTION_DDL), report)
 
 
+def next_day_high_vol_job(
+    spark: SparkSession, quotes_path: str, phases_path: str | None, out: str
+) -> JobResult:
+    """Forecast from a day's features whether the underlying's next day is a high-volatility day.
+
+    A row trains or tests the forest only if both its days lie in the training or the test years,
+    so that no label of the test span is learned. The report holds the test rows' AUC, and for
+    comparison that of the plain guess that the next day is like today.
+    """
+    labelled, report = _labelled_days(spark, quotes_path, phases_path)
+    days = cut_lineage(label_next_day(labelled))
+    train = in_years(in_years(days, TRAIN_YEARS), TRAIN_YEARS, "next_date")
+    test = in_years(in_years(days, TEST_YEARS), TEST_YEARS, "next_date")
+    scored = cut_lineage(forest_high_vol(train, test, label="NextHighVol")[0])
+    report["test_auc"] = roc_auc(scored, "NextHighVol", "probability").first()["auc"]
+    report["same_as_today_auc"] = roc_auc(scored, "NextHighVol", "HighVol").first()["auc"]
+    export_predictions(scored, f"{out}/predictions", "NextHighVol", [SYMBOL, DATE, "UNDERLYING_LAST", "next_date", "HighVol"])
+    write_report(spark, out, report)
+    return JobResult(read_csv_typed(spark, f"{out}/predictions", NEXT_DAY_DDL), report)
+
+
 def sentiment_statistics_job(
     spark: SparkSession, quotes_path: str, phases_path: str | None, out: str
 ) -> JobResult:
@@ -239,7 +331,7 @@ def sentiment_statistics_job(
     export_csv(metric_correlations(daily), f"{out}/correlations")
     export_csv(phase_series(daily), f"{out}/phase_series")
     export_csv(phase_box_stats(daily), f"{out}/phase_box_stats")
-    _report(spark, out, report)
+    write_report(spark, out, report)
     return JobResult(read_csv_typed(spark, f"{out}/describe", DESCRIBE_DDL), report)
 
 
