@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from optsense.schema import METRICS, WEIGHT
@@ -337,3 +337,19 @@ def cluster_sizes(assigned: DataFrame, weight: str | None = WEIGHT) -> DataFrame
     """Rows per cluster (quote rows when ``weight`` is the daily quote count)."""
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     return assigned.groupBy("prediction").agg(F.sum(w).cast("long").alias("n_rows"))
+
+
+def regimes_by_phase(assigned: DataFrame, weight: str = WEIGHT) -> DataFrame:
+    """Per cluster and market phase: quote rows, days, the share of the phase's quote rows, metric means.
+
+    ``assigned`` holds daily rows with ``prediction`` and ``Market_Phase``. Means count each quote row.
+    """
+    w = F.col(weight)
+    pairs = assigned.groupBy("prediction", "Market_Phase").agg(
+        F.sum(w).alias("n_quotes"), F.count(F.lit(1)).alias("n_days"),
+        *[(F.sum(w * F.col(m)) / F.sum(w)).alias(f"avg_{m}") for m in METRICS],
+    )
+    share = F.col("n_quotes") / F.sum("n_quotes").over(Window.partitionBy("Market_Phase"))
+    return pairs.select(
+        "prediction", "Market_Phase", "n_quotes", "n_days", share.alias("phase_share"), *[f"avg_{m}" for m in METRICS]
+    )

@@ -570,6 +570,18 @@ def next_day_high_vol_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.next_day_high_vol_job(spark, quotes_path(data_dir), phases_path(data_dir), out).output
 
 
+def feature_set_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: AUC of the high-volatility forest with sentiment features only and with all."""
+    out = fresh_folder(spark, "feature_set_comparison_job")
+    return jobs.feature_set_comparison_job(spark, quotes_path(data_dir), phases_path(data_dir), out).output
+
+
+def regime_phase_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: five market regimes set against the phases of the calendar."""
+    out = fresh_folder(spark, "regime_phase_job")
+    return jobs.regime_phase_job(spark, quotes_path(data_dir), phases_path(data_dir), out).output
+
+
 def sentiment_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: quote-weighted statistics and chart data, written out."""
     out = fresh_folder(spark, "sentiment_statistics_job")

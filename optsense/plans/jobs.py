@@ -35,7 +35,7 @@ from optsense.operators.models import (
     regress_iv_proxy,
     score,
 )
-from optsense.operators.regimes import fit_regime_space, kmeans_regimes, kmeans_sweep, lay_out
+from optsense.operators.regimes import fit_regime_space, kmeans_regimes, kmeans_sweep, lay_out, regimes_by_phase
 from optsense.operators.sentiment import daily_sentiment
 from optsense.operators.stats import (
     describe_metrics,
@@ -47,8 +47,10 @@ from optsense.operators.stats import (
 from optsense.schema import (
     CONTRACT_COLUMNS,
     DATE,
+    HIGH_VOL_FEATURES,
     METRICS,
     QUOTE_SCHEMA,
+    REGRESSION_FEATURES,
     STRESS_FOREST_FEATURES,
     SYMBOL,
     TEST_YEARS,
@@ -88,6 +90,11 @@ STRESS_DAY_DDL = (
     "UNDERLYING_SYMBOL string, QUOTE_DATE date, n_quotes bigint, HighStress int, prediction double, "
     "probability double"
 )
+FEATURE_SET_DDL = "feature_set string, n_train bigint, n_test bigint, n_pos bigint, auc double"
+REGIME_PHASE_DDL = (
+    "prediction int, Market_Phase string, n_quotes bigint, n_days bigint, phase_share double, "
+    "avg_Put_Call_Ratio double, avg_IV_Proxy double, avg_LTF_Ratio double"
+)
 DESCRIBE_DDL = (
     "UNDERLYING_SYMBOL string, metric string, n bigint, mean double, std double, min double, "
     "q25 double, median double, q75 double, max double"
@@ -188,6 +195,18 @@ def regime_clustering_job(
     return JobResult(read_csv_typed(spark, f"{out}/assignments", ASSIGNMENT_DDL), report)
 
 
+def regime_phase_job(
+    spark: SparkSession, quotes_path: str, phases_path: str | None, out: str, k: int = 5, seed: int = 1
+) -> JobResult:
+    """Set ``k`` market regimes found by k-means against the phases of the calendar, written out."""
+    _, days, report = _model_days(spark, quotes_path, phases_path)
+    projected, _ = fit_regime_space(days, materialize=False)
+    assigned, _ = kmeans_regimes(projected, k, seed)
+    export_csv(regimes_by_phase(assigned), f"{out}/regimes_by_phase")
+    write_report(spark, out, report)
+    return JobResult(read_csv_typed(spark, f"{out}/regimes_by_phase", REGIME_PHASE_DDL), report)
+
+
 def stress_logistic_job(
     spark: SparkSession, quotes_path: str, phases_path: str | None, out: str
 ) -> JobResult:
@@ -297,6 +316,26 @@ def high_vol_forest_job(
     return JobResult(read_csv_typed(spark, f"{out}/predictions", DAY_PREDICTION_DDL), report)
 
 
+def feature_set_comparison_job(
+    spark: SparkSession, quotes_path: str, phases_path: str | None, out: str
+) -> JobResult:
+    """Whether Greeks, spreads and returns tell high-volatility days better than sentiment alone.
+
+    The same forest learns the same days twice, from the two sentiment features and from all
+    fourteen; the written table holds each set's area under the ROC curve on the test year.
+    """
+    labelled, report = _labelled_days(spark, quotes_path, phases_path)
+    train, test = train_test(labelled)
+    n_train, n_test = train.count(), test.count()
+    rows = []
+    for name, features in (("sentiment", REGRESSION_FEATURES), ("full", HIGH_VOL_FEATURES)):
+        found = roc_auc(forest_high_vol(train, test, features)[0], "HighVol", "probability").first()
+        rows.append((name, n_train, n_test, found["n_pos"], found["auc"]))
+    export_csv(spark.createDataFrame(rows, FEATURE_SET_DDL), f"{out}/comparison")
+    write_report(spark, out, report)
+    return JobResult(read_csv_typed(spark, f"{out}/comparison", FEATURE_SET_DDL), report)
+
+
 def next_day_high_vol_job(
     spark: SparkSession, quotes_path: str, phases_path: str | None, out: str
 ) -> JobResult:

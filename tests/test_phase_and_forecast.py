@@ -159,6 +159,32 @@ def test_regime_job_writes_the_sweep_and_every_row(spark, small_dir, tmp_path):
     assert sorted(sweep["k"]) == [2, 3] and sweep["silhouette"].between(-1, 1).all()
 
 
+def test_regimes_against_phases(spark, small_dir):
+    found = catalog.regime_phase_job(spark, small_dir).toPandas()
+    rows = catalog.enrich_quotes(spark, small_dir).toPandas().dropna(subset=list(METRICS))
+    assert set(found["prediction"]) == set(range(5))
+    by_phase = found.groupby("Market_Phase")
+    assert np.allclose(by_phase["phase_share"].sum(), 1)
+    assert by_phase["n_quotes"].sum().to_dict() == rows.groupby("Market_Phase").size().to_dict()
+    days = rows.drop_duplicates([SYMBOL, DATE]).groupby("Market_Phase").size()
+    assert by_phase["n_days"].sum().to_dict() == days.to_dict()
+    for metric in METRICS:
+        total = (found[f"avg_{metric}"] * found["n_quotes"]).groupby(found["Market_Phase"]).sum() / by_phase["n_quotes"].sum()
+        assert np.allclose(total, rows.groupby("Market_Phase")[metric].mean())
+
+
+def test_feature_sets_are_compared_on_the_same_days(spark, small_dir):
+    found = {r["feature_set"]: r for r in catalog.feature_set_comparison_job(spark, small_dir).collect()}
+    days = catalog.split_by_year(spark, small_dir).toPandas()
+    test = days[days["split"] == "test"]
+    expected = ((days["split"] == "train").sum(), len(test), test["HighVol"].sum())
+    assert set(found) == {"sentiment", "full"}
+    for r in found.values():
+        assert (r["n_train"], r["n_test"], r["n_pos"]) == expected and 0 <= r["auc"] <= 1
+    scored = catalog.forest_high_vol(spark, small_dir).toPandas()
+    assert math.isclose(found["full"]["auc"], _auc(scored["HighVol"], scored["probability"]), abs_tol=1e-9)
+
+
 def test_exported_predictions_are_plain_numbers(spark, small_dir):
     written = catalog.export_predictions(spark, small_dir)
     assert written.columns == [SYMBOL, DATE, "HighVol", "prediction", "probability"]
