@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optsense.llm.texts import slices
+from optsense.session import stored
 
 #: A-Z in lower case; bytes that are no part of a word become spaces.
 _WORD_BYTES = bytes(
@@ -146,28 +147,36 @@ def find_passages(
     ``window`` consecutive words of an item, all words of a shorter one. Null and empty texts have
     no words; null and empty items match nothing. Rows of the benchmark may repeat.
 
+    Columns of ``docs`` named like a result column are replaced.
+
     Each task sorts suffix arrays over slices of its documents and looks up every suffix of the
     benchmark. The benchmark is sent to the tasks in blocks of about ``max_block_bytes``, one pass
-    over the documents each, so neither side has to fit one machine.
+    over the documents each; a task holds one block at a time. What a block finds is stored by the
+    hash of the text, before the next block starts.
     """
     size = benchmark.agg(F.sum(F.octet_length(item_text_col))).first()[0] or 0
     n_blocks = max(1, math.ceil(size / max_block_bytes))
     block = F.pmod(F.xxhash64(item_id_col, item_text_col), F.lit(n_blocks))
-    found = docs.withColumn("passages", F.array().cast(_PASSAGES)).withColumn("n_words", F.lit(None).cast("long"))
+    searched = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    key = F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"))
+    earlier = None
     for k in range(n_blocks):
         items = [
             (r[0], r[1]) for r in
             benchmark.where(block == k).select(F.col(item_id_col).cast("string"), item_text_col).distinct().toLocalIterator()
         ]
-        shared = docs.sparkSession.sparkContext.broadcast((items, window))
-
-        found = (
-            found.withColumn("now", _searcher(shared)(F.col(text_col)))
-            .withColumn("passages", F.concat("passages", "now.passages"))
-            .withColumn("n_words", F.col("now.n_words"))
-            .drop("now")
-        )
-    return found.select(*docs.columns, "n_words", "passages")
+        found = searched.withColumn("now", _searcher(docs.sparkSession.sparkContext.broadcast((items, window)))("text"))
+        if k < n_blocks - 1:
+            hits = found.select(key.alias("key"), F.col("now.passages").alias("passages")).where(F.size("passages") > 0)
+            hits = stored(hits.dropDuplicates(["key"]), "passages")
+            earlier = hits if earlier is None else earlier.unionByName(hits)
+    passages = F.col("now.passages")
+    if earlier is not None:
+        before = earlier.groupBy("key").agg(F.flatten(F.collect_list("passages")).alias("before"))
+        found = found.withColumn("key", key).join(stored(before, "passages"), "key", "left")
+        passages = F.concat(F.coalesce("before", F.array().cast(_PASSAGES)), passages)
+    kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("n_words", "passages")]
+    return found.select(*kept, F.col("now.n_words").alias("n_words"), passages.alias("passages"))
 
 
 def contamination(found: DataFrame, min_share: float = 0.05) -> DataFrame:
@@ -175,6 +184,7 @@ def contamination(found: DataFrame, min_share: float = 0.05) -> DataFrame:
 
     ``n_hit`` words lie in a passage, of ``n_items`` items; ``items_sha256`` identifies the set of
     items. A document is ``contaminated`` if any word is hit and at least ``min_share`` of all are.
+    Other columns of those names are replaced.
     """
     per_unit = round(1 / min_share)
 
@@ -190,6 +200,8 @@ def contamination(found: DataFrame, min_share: float = 0.05) -> DataFrame:
             out.append((covered, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest()))
         return pd.DataFrame(out, columns=["n_hit", "n_items", "items_sha256"])
 
-    return found.withColumn("hits", summary("passages")).select(*found.columns, "hits.*").withColumn(
+    added = ("n_hit", "n_items", "items_sha256", "contaminated")
+    row = F.struct(*[F.col(f"`{c}`") for c in found.columns if c not in added])
+    return found.select(row.alias("row"), summary("passages").alias("hits")).select("row.*", "hits.*").withColumn(
         "contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * per_unit >= F.col("n_words"))
     )

@@ -263,7 +263,7 @@ def identify_language(
     text_col: str = "text",
     deviations: float = 8.0,
 ) -> DataFrame:
-    """``docs`` with the struct column ``language`` of each whole text.
+    """``docs`` with the struct column ``language`` of each whole text, in place of any other so named.
 
     ``lang_pred`` is the language with the lowest cross-entropy per character, the first by name
     if two are equal, and ``und`` if the text is null or has no letter. ``score`` is its

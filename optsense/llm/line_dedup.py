@@ -186,7 +186,8 @@ def line_report(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", te
 def remove_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without their repeated lines. A document that loses all lines keeps an empty text."""
     removed = repeated.groupBy(F.col("doc").alias("removed_doc")).agg(F.collect_set("line_no").alias("removed_lines"))
-    kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("removed_lines", i))
-    joined = docs.join(removed, docs[id_col].eqNullSafe(removed["removed_doc"]), "left")
-    text = F.when(F.col("removed_lines").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return joined.withColumn(text_col, text).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed_lines", i))
+    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    columns = [text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns]
+    return rows.join(removed, F.col("id").eqNullSafe(F.col("removed_doc")), "left").select(*columns)

@@ -141,17 +141,10 @@ def mix_sources(
 
 def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The rows of ``docs`` as often as ``mix`` takes them, with the columns of ``docs``."""
+    size = F.regexp_count(F.col(text_col), F.lit(WORD)).cast("long")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"))
     taken = mix.where("copies > 0").select(
         F.col(id_col).alias("mix_id"), F.col("source").alias("mix_source"), F.col("size").alias("mix_size"), "copies"
     ).distinct()
-    size = F.regexp_count(F.col(text_col), F.lit(WORD)).cast("long")
-    return (
-        docs.alias("docs").join(
-            taken.alias("mix"),
-            F.col(f"docs.{id_col}").eqNullSafe(F.col("mix_id"))
-            & F.col(f"docs.{source_col}").eqNullSafe(F.col("mix_source"))
-            & (size == F.col("mix_size")),
-        )
-        .select("docs.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("mix_copy"))
-        .select(*(F.col(f"`{c}`") for c in docs.columns))
-    )
+    same = F.col("id").eqNullSafe(F.col("mix_id")) & F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("size") == F.col("mix_size"))
+    return rows.join(taken, same).select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")
