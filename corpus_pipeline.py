@@ -1,7 +1,8 @@
 """Turn raw documents into shards of a training corpus, stage by stage.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame, which is written as Parquet
-before the next one reads it. All but the last return the columns of ``docs``.
+before the next one reads it. All but the last return the columns of ``docs``, whatever their names:
+a document's row travels in one struct, out of reach of the columns that operators add.
 """
 
 from __future__ import annotations
@@ -20,10 +21,14 @@ from optsense.session import stored
 SHARD_BYTES = 32 << 20
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; null and letterless texts go."""
     models = learn_languages(docs.where(~is_held_out("doc_id")))
-    return identify_language(docs, models).where("language.accepted").select(*docs.columns)
+    return identify_language(_packed(docs), models).where("language.accepted").select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,14 +41,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
     components = simhash_components(docs.select(key.alias("key"), "text"), id_col="key", shingle_words=3, max_bits=3)
     first = stored(components.where("key = component_id").select("key").distinct(), "kept")
     # with the stored key's very type, one shuffle of the texts serves both the join and the grouping
-    rows = docs.select(key.cast(first.schema["key"].dataType).alias("key"), F.struct(*docs.columns).alias("row"))
+    rows = docs.select(key.cast(first.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
     return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth are passages of benchmark items."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return contamination(find_passages(docs, benchmark)).where(~F.col("contaminated")).select(*docs.columns)
+    return contamination(find_passages(_packed(docs), benchmark)).where(~F.col("contaminated")).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
