@@ -35,6 +35,35 @@ def atm_term_structure(clean: DataFrame, by: Sequence[str] = BY_SYMBOL) -> DataF
     )
 
 
+def volatility_skew(clean: DataFrame, by: Sequence[str] = BY_SYMBOL, delta: float = 0.25) -> DataFrame:
+    """How much dearer puts are than calls equally far from the money, per underlying, day and expiry.
+
+    Volatilities are read at a put delta of ``-delta`` and a call delta of ``delta``, on the line
+    between the nearest quoted deltas around them, never beyond; quotes of one delta count as their
+    mean. Groups that lack either have no row. Each quote only takes part in two grouped sums.
+    """
+    keys = [*by, DATE, "EXPIRE_DATE"]
+    quoted = clean
+    for column in ("C_DELTA", "P_DELTA", "C_IV", "P_IV"):
+        quoted = quoted.where(present(column, True))
+    sides = F.array(*[
+        F.struct(F.lit(side).alias("side"), as_double(f"{side}_DELTA").alias("delta"), as_double(f"{side}_IV").alias("iv")) for side in ("P", "C")
+    ])
+    points = quoted.select(*keys, F.explode(sides).alias("_p")).groupBy(*keys, "_p.side", "_p.delta").agg(F.avg("_p.iv").alias("iv"))
+    target = F.when(F.col("side") == "P", F.lit(-delta)).otherwise(F.lit(delta))
+    point, at = F.struct("delta", "iv"), F.col("delta")
+    around = points.groupBy(*keys, "side").agg(
+        F.max(F.when(at <= target, point)).alias("lo"), F.min(F.when(at >= target, point)).alias("hi")
+    )
+    part = F.try_divide(target - F.col("lo.delta"), F.col("hi.delta") - F.col("lo.delta"))
+    value = F.col("lo.iv") + F.coalesce(part, F.lit(0.0)) * (F.col("hi.iv") - F.col("lo.iv"))
+    read = around.where("lo is not null and hi is not null").withColumn("iv", value)
+    both = read.groupBy(*keys).agg(
+        F.max(F.when(F.col("side") == "P", F.col("iv"))).alias("put_iv"), F.max(F.when(F.col("side") == "C", F.col("iv"))).alias("call_iv")
+    )
+    return both.where("put_iv is not null and call_iv is not null").withColumn("skew", F.col("put_iv") - F.col("call_iv"))
+
+
 def iv_proxy_check(clean: DataFrame, by: Sequence[str] = BY_SYMBOL, p: float = 0.75) -> DataFrame:
     """Per underlying, how the daily spread proxy compares with the day's mean quoted call volatility.
 

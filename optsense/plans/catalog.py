@@ -127,6 +127,11 @@ def atm_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     return volatility.atm_term_structure(_clean(spark, data_dir))
 
 
+def volatility_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per underlying, day and expiry, the volatility of 25-delta puts above that of 25-delta calls."""
+    return volatility.volatility_skew(_clean(spark, data_dir))
+
+
 def iv_proxy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per underlying, how well the spread proxy follows the quoted implied volatility."""
     return volatility.iv_proxy_check(_clean(spark, data_dir))
@@ -570,6 +575,27 @@ def next_day_high_vol_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.next_day_high_vol_job(spark, quotes_path(data_dir), phases_path(data_dir), out).output
 
 
+def implied_vs_realized_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: at-the-money implied volatility against the volatility realised until expiry."""
+    return jobs.implied_vs_realized_job(spark, quotes_path(data_dir), fresh_folder(spark, "implied_vs_realized_job")).output
+
+
+def sentiment_forward_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: later returns by quintile of each sentiment metric and by market phase."""
+    out = fresh_folder(spark, "sentiment_forward_returns_job")
+    return jobs.sentiment_forward_returns_job(spark, quotes_path(data_dir), phases_path(data_dir), out).output
+
+
+def unusual_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: each day's ten contracts traded most heavily against what is usual."""
+    return jobs.unusual_activity_job(spark, quotes_path(data_dir), fresh_folder(spark, "unusual_activity_job")).output
+
+
+def contradictory_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: clean quotes whose prices can't hold beside others of the same chain."""
+    return jobs.contradictory_quotes_job(spark, quotes_path(data_dir), fresh_folder(spark, "contradictory_quotes_job")).output
+
+
 def feature_set_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: AUC of the high-volatility forest with sentiment features only and with all."""
     out = fresh_folder(spark, "feature_set_comparison_job")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optsense.operators.cleaning import clean_quote_count, clean_quotes, current_quotes, sample_quotes
+from optsense.operators.closes import daily_closes, implied_vs_realized, returns_by_sentiment
 from optsense.operators.evaluation import regression_metrics, roc_auc
 from optsense.operators.features import daily_features, repartition_by_date
 from optsense.operators.labels import (
@@ -36,6 +37,7 @@ from optsense.operators.models import (
     score,
 )
 from optsense.operators.regimes import fit_regime_space, kmeans_regimes, kmeans_sweep, lay_out, regimes_by_phase
+from optsense.operators.screening import mark_contradictions, unusual_activity
 from optsense.operators.sentiment import daily_sentiment
 from optsense.operators.stats import (
     describe_metrics,
@@ -44,11 +46,13 @@ from optsense.operators.stats import (
     phase_series,
     phase_summary,
 )
+from optsense.operators.volatility import atm_term_structure
 from optsense.schema import (
     CONTRACT_COLUMNS,
     DATE,
     HIGH_VOL_FEATURES,
     METRICS,
+    QUOTE_COLUMNS,
     QUOTE_SCHEMA,
     REGRESSION_FEATURES,
     STRESS_FOREST_FEATURES,
@@ -155,6 +159,49 @@ def current_quotes_job(spark: SparkSession, quotes_path: str, out: str) -> JobRe
     return JobResult(written, report)
 
 
+def _written(spark: SparkSession, table: DataFrame, out: str, name: str) -> JobResult:
+    table.write.mode("overwrite").parquet(f"{out}/{name}")
+    written = spark.read.schema(table.schema).parquet(f"{out}/{name}")
+    report = {"rows": written.count()}
+    write_report(spark, out, report)
+    return JobResult(written, report)
+
+
+def implied_vs_realized_job(spark: SparkSession, quotes_path: str, out: str) -> JobResult:
+    """Write how well at-the-money volatility foresaw the underlying's moves until each expiry."""
+    clean = clean_quotes(scan_quotes(spark, quotes_path))
+    return _written(spark, implied_vs_realized(atm_term_structure(clean), daily_closes(clean)), out, "implied_vs_realized")
+
+
+def sentiment_forward_returns_job(spark: SparkSession, quotes_path: str, phases_path: str | None, out: str) -> JobResult:
+    """Write the returns that followed low to high readings of each sentiment metric, per market phase."""
+    quotes, phases = _inputs(spark, quotes_path, phases_path)
+    clean = clean_quotes(quotes)
+    returns = returns_by_sentiment(daily_sentiment(clean, phases), daily_closes(clean))
+    return _written(spark, returns, out, "returns_by_sentiment")
+
+
+def unusual_activity_job(spark: SparkSession, quotes_path: str, out: str, top: int = 10) -> JobResult:
+    """Write each day's contracts traded most heavily against what is usual for their underlying."""
+    current = current_quotes(clean_quotes(scan_quotes(spark, quotes_path)))
+    return _written(spark, unusual_activity(current, top), out, "unusual_activity")
+
+
+def contradictory_quotes_job(spark: SparkSession, quotes_path: str, out: str) -> JobResult:
+    """Part clean quotes in one pass: those whose prices contradict others of their chain, and the rest.
+
+    ``out/quotes`` gets a folder for each, ``status=contradictory`` and ``status=consistent``.
+    """
+    marked = mark_contradictions(clean_quotes(scan_quotes(spark, quotes_path)).select(*QUOTE_COLUMNS))
+    status = F.when(F.col("call_conflict") | F.col("put_conflict"), F.lit("contradictory")).otherwise(F.lit("consistent"))
+    parted = marked.withColumn("status", status)
+    parted.write.mode("overwrite").partitionBy("status").parquet(f"{out}/quotes")
+    written = spark.read.schema(parted.schema).parquet(f"{out}/quotes")
+    report = {f"{r['status']}_rows": r["count"] for r in written.groupBy("status").count().collect()}
+    write_report(spark, out, report)
+    return JobResult(written.where(F.col("status") == "contradictory").drop("status"), report)
+
+
 def _model_days(spark: SparkSession, quotes_path: str, phases_path: str | None):
     quotes, phases = _inputs(spark, quotes_path, phases_path)
     clean = clean_quotes(quotes)

@@ -382,6 +382,79 @@ LEFT JOIN both_known d ON d.UNDERLYING_SYMBOL IS NOT DISTINCT FROM s.UNDERLYING_
 LEFT JOIN limits l ON l.UNDERLYING_SYMBOL IS NOT DISTINCT FROM s.UNDERLYING_SYMBOL
 GROUP BY s.UNDERLYING_SYMBOL"""
 
+VOLATILITY_SKEW = f"""WITH {_BASE}, known AS (
+  SELECT * FROM clean WHERE NOT isnan(C_DELTA) AND NOT isnan(P_DELTA) AND NOT isnan(C_IV) AND NOT isnan(P_IV)),
+sides AS (
+  SELECT UNDERLYING_SYMBOL, QUOTE_DATE, EXPIRE_DATE, 'P' AS side, -0.25 AS target, CAST(P_DELTA AS DOUBLE) AS delta, CAST(P_IV AS DOUBLE) AS iv FROM known
+  UNION ALL
+  SELECT UNDERLYING_SYMBOL, QUOTE_DATE, EXPIRE_DATE, 'C', 0.25, CAST(C_DELTA AS DOUBLE), CAST(C_IV AS DOUBLE) FROM known),
+points AS (SELECT * EXCLUDE (iv), avg(iv) AS iv FROM sides GROUP BY ALL),
+lines AS (
+  SELECT a.UNDERLYING_SYMBOL, a.QUOTE_DATE, a.EXPIRE_DATE, a.side,
+    CASE WHEN a.delta = b.delta THEN a.iv ELSE a.iv + (a.target - a.delta) / (b.delta - a.delta) * (b.iv - a.iv) END AS iv
+  FROM points a JOIN points b USING (UNDERLYING_SYMBOL, QUOTE_DATE, EXPIRE_DATE, side)
+  WHERE a.delta <= a.target AND b.delta >= a.target
+  QUALIFY row_number() OVER (PARTITION BY a.UNDERLYING_SYMBOL, a.QUOTE_DATE, a.EXPIRE_DATE, a.side ORDER BY b.delta - a.delta) = 1)
+SELECT p.UNDERLYING_SYMBOL, p.QUOTE_DATE, p.EXPIRE_DATE, p.iv AS put_iv, c.iv AS call_iv, p.iv - c.iv AS skew
+FROM lines p JOIN lines c USING (UNDERLYING_SYMBOL, QUOTE_DATE, EXPIRE_DATE) WHERE p.side = 'P' AND c.side = 'C'"""
+
+_CLOSES = """closes AS (
+  SELECT UNDERLYING_SYMBOL, QUOTE_DATE, CAST(UNDERLYING_LAST AS DOUBLE) AS close
+  FROM clean WHERE UNDERLYING_LAST > 0 AND NOT isnan(UNDERLYING_LAST)
+  QUALIFY row_number() OVER (PARTITION BY UNDERLYING_SYMBOL, QUOTE_DATE ORDER BY QUOTE_UNIXTIME NULLS LAST, UNDERLYING_LAST) = 1)"""
+
+IMPLIED_VS_REALIZED = f"""WITH term AS ({ATM_TERM_STRUCTURE}), {_BASE}, {_CLOSES}, moves AS (
+  SELECT *, ln(close / lag(close) OVER (PARTITION BY UNDERLYING_SYMBOL ORDER BY QUOTE_DATE)) ** 2 AS square,
+    max(QUOTE_DATE) OVER (PARTITION BY UNDERLYING_SYMBOL) AS last_close FROM closes)
+SELECT t.UNDERLYING_SYMBOL, t.QUOTE_DATE, t.EXPIRE_DATE, (t.call_iv + t.put_iv) / 2 AS implied_vol, count(m.close) AS n_closes,
+  CASE WHEN count(m.close) > 0 THEN sqrt(365 * sum(m.square) / date_diff('day', t.QUOTE_DATE, max(m.QUOTE_DATE))) END AS realized_vol
+FROM term t JOIN moves d ON d.UNDERLYING_SYMBOL = t.UNDERLYING_SYMBOL AND d.QUOTE_DATE = t.QUOTE_DATE
+LEFT JOIN moves m ON m.UNDERLYING_SYMBOL = t.UNDERLYING_SYMBOL AND m.QUOTE_DATE > t.QUOTE_DATE AND m.QUOTE_DATE <= t.EXPIRE_DATE
+WHERE t.EXPIRE_DATE > t.QUOTE_DATE AND t.EXPIRE_DATE <= d.last_close
+GROUP BY t.UNDERLYING_SYMBOL, t.QUOTE_DATE, t.EXPIRE_DATE, t.call_iv, t.put_iv"""
+
+SENTIMENT_FORWARD_RETURNS = f"""WITH {_SENTIMENT}, {_CLOSES}, metrics AS (
+  SELECT UNDERLYING_SYMBOL, QUOTE_DATE, Market_Phase, 'Put_Call_Ratio' AS metric, Put_Call_Ratio AS v FROM sentiment
+  UNION ALL SELECT UNDERLYING_SYMBOL, QUOTE_DATE, Market_Phase, 'IV_Proxy', IV_Proxy FROM sentiment
+  UNION ALL SELECT UNDERLYING_SYMBOL, QUOTE_DATE, Market_Phase, 'LTF_Ratio', LTF_Ratio FROM sentiment),
+placed AS (
+  SELECT *, CAST(ceil(5 * count(*) OVER (PARTITION BY UNDERLYING_SYMBOL, metric ORDER BY v)
+    / count(*) OVER (PARTITION BY UNDERLYING_SYMBOL, metric)) AS INTEGER) AS quintile FROM metrics WHERE v IS NOT NULL),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY UNDERLYING_SYMBOL ORDER BY QUOTE_DATE) AS i FROM closes)
+SELECT p.metric, p.Market_Phase, p.quintile, h.horizon, count(*) AS n_days, avg(b.close / a.close - 1) AS mean_return,
+  avg(abs(b.close / a.close - 1)) AS mean_abs_return, avg(CAST(b.close / a.close - 1 > 0 AS DOUBLE)) AS share_up
+FROM placed p JOIN numbered a ON a.UNDERLYING_SYMBOL = p.UNDERLYING_SYMBOL AND a.QUOTE_DATE = p.QUOTE_DATE
+CROSS JOIN (VALUES (1), (5), (21)) h(horizon)
+JOIN numbered b ON b.UNDERLYING_SYMBOL = a.UNDERLYING_SYMBOL AND b.i = a.i + h.horizon
+GROUP BY p.metric, p.Market_Phase, p.quintile, h.horizon"""
+
+UNUSUAL_ACTIVITY = f"""WITH latest AS ({CURRENT_QUOTES}), entries AS (
+  SELECT UNDERLYING_SYMBOL, QUOTE_DATE, EXPIRE_DATE, STRIKE, 'call' AS side, CAST(C_VOLUME AS DOUBLE) AS volume FROM latest
+  UNION ALL SELECT UNDERLYING_SYMBOL, QUOTE_DATE, EXPIRE_DATE, STRIKE, 'put', CAST(P_VOLUME AS DOUBLE) FROM latest),
+days AS (
+  SELECT UNDERLYING_SYMBOL, QUOTE_DATE, row_number() OVER (PARTITION BY UNDERLYING_SYMBOL ORDER BY QUOTE_DATE) AS i,
+    sum(volume) AS total, count(*) AS n FROM entries GROUP BY UNDERLYING_SYMBOL, QUOTE_DATE),
+usual AS (
+  SELECT d.UNDERLYING_SYMBOL, d.QUOTE_DATE, sum(e.total) / sum(e.n) AS usual_volume
+  FROM days d JOIN days e ON e.UNDERLYING_SYMBOL = d.UNDERLYING_SYMBOL AND e.i BETWEEN d.i - 20 AND d.i - 1
+  GROUP BY d.UNDERLYING_SYMBOL, d.QUOTE_DATE HAVING count(*) = 20 AND sum(e.total) > 0),
+ranked AS (
+  SELECT e.*, u.usual_volume, e.volume / u.usual_volume AS ratio FROM entries e JOIN usual u USING (UNDERLYING_SYMBOL, QUOTE_DATE))
+SELECT QUOTE_DATE, CAST(row_number() OVER day AS INTEGER) AS activity_rank, UNDERLYING_SYMBOL, EXPIRE_DATE, STRIKE, side, volume, usual_volume, ratio
+FROM ranked WINDOW day AS (PARTITION BY QUOTE_DATE ORDER BY ratio DESC, UNDERLYING_SYMBOL, EXPIRE_DATE, STRIKE, side)
+QUALIFY activity_rank <= 10"""
+
+_SAME_CHAIN = """o.UNDERLYING_SYMBOL = q.UNDERLYING_SYMBOL AND o.QUOTE_DATE = q.QUOTE_DATE AND o.EXPIRE_DATE = q.EXPIRE_DATE
+      AND o.QUOTE_UNIXTIME IS NOT DISTINCT FROM q.QUOTE_UNIXTIME"""
+CONTRADICTORY_QUOTES = f"""WITH {_BASE}, judged AS (
+  SELECT {", ".join(f"q.{c}" for c in QUOTE_COLUMNS)},
+    EXISTS (SELECT 1 FROM clean o WHERE {_SAME_CHAIN}
+      AND ((o.C_ASK > 0 AND q.C_BID > o.C_ASK AND q.STRIKE >= o.STRIKE) OR (q.C_ASK > 0 AND o.C_BID > q.C_ASK AND o.STRIKE >= q.STRIKE))) AS call_conflict,
+    EXISTS (SELECT 1 FROM clean o WHERE {_SAME_CHAIN}
+      AND ((o.P_ASK > 0 AND q.P_BID > o.P_ASK AND q.STRIKE <= o.STRIKE) OR (q.P_ASK > 0 AND o.P_BID > q.P_ASK AND o.STRIKE <= q.STRIKE))) AS put_conflict
+  FROM clean q)
+SELECT * FROM judged WHERE call_conflict OR put_conflict"""
+
 # Query name -> reference SQL. Several queries return the same table as another one.
 ORACLE_SQL: dict[str, str] = {
     "scan_quotes": SCAN_QUOTES,
@@ -435,4 +508,9 @@ ORACLE_SQL: dict[str, str] = {
     "current_quotes_job": CURRENT_QUOTES,
     "atm_term_structure": ATM_TERM_STRUCTURE,
     "iv_proxy_check": IV_PROXY_CHECK,
+    "volatility_skew": VOLATILITY_SKEW,
+    "implied_vs_realized_job": IMPLIED_VS_REALIZED,
+    "sentiment_forward_returns_job": SENTIMENT_FORWARD_RETURNS,
+    "unusual_activity_job": UNUSUAL_ACTIVITY,
+    "contradictory_quotes_job": CONTRADICTORY_QUOTES,
 }
