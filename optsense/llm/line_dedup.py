@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from optsense.session import stored
 
-#: Bits in one bitmap of Spark's bitmap functions, and bitmaps in a filter: 8 MiB at any input size.
+#: Bits in one bitmap of Spark's bitmap functions, bits of a filter per line it holds, and the most
+#: bitmaps a filter has: 64 MiB, enough for some hundred million lines.
 _BITMAP_BITS = 32768
-_BITMAPS = 2048
+_BITS_PER_LINE = 16
+_MOST_BITMAPS = 16384
 
 
 def _count(text: Column, char: str) -> Column:
@@ -51,11 +53,12 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _maybe_among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
     """``lines`` without nearly all that ``chosen`` doesn't hold, told by ``high`` and ``place``.
 
-    One bit per chosen line is set in a filter of fixed size, which every task gets. So the texts
-    of other lines are never shuffled. A few others pass; an exact join has to follow.
+    One bit per chosen line is set in a filter that grows with them up to a limit, and that every
+    task gets. So the texts of other lines are never shuffled. A few others pass, and more of them
+    beyond the limit; an exact join has to follow.
     """
-
-    position = F.pmod(F.xxhash64("high", "place"), F.lit(_BITMAP_BITS * _BITMAPS)).alias("position")
+    bitmaps = min(_MOST_BITMAPS, 1 + chosen.count() * _BITS_PER_LINE // _BITMAP_BITS)
+    position = F.pmod(F.xxhash64("high", "place"), F.lit(_BITMAP_BITS * bitmaps)).alias("position")
     bitmaps = (
         chosen.select(position).distinct()
         .select(F.expr(f"position div {_BITMAP_BITS}").alias("bitmap_no"), (F.col("position") % _BITMAP_BITS).alias("bit"))
@@ -94,8 +97,29 @@ def _variants(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _near_copies(candidates: DataFrame) -> DataFrame:
-    """For each line its earliest near copy: ``high``, ``low``, ``earlier`` (a place).
+def _kept_near_copies(links: DataFrame) -> DataFrame:
+    """For each line that goes, the earliest near copy that stays: ``place``, ``earlier``.
+
+    ``links`` joins lines to earlier near copies. In order of places, a line stays if none of those
+    stays. Each pass decides the lines whose earlier ones are decided, so there are as many passes
+    as the longest chain of near copies has lines; a pass reads only what is still open.
+    """
+    gone = None
+    while not links.isEmpty():
+        staying = links.select(F.col("earlier").alias("place")).join(links, "place", "left_anti").distinct()
+        found = stored(links.join(staying.select(F.col("place").alias("earlier")), "earlier").groupBy("place").agg(F.min("earlier").alias("earlier")), "near-copies")
+        gone = found if gone is None else gone.unionByName(found)
+        decided = found.select("place")
+        links = stored(
+            links.join(decided, "place", "left_anti").join(decided.select(F.col("place").alias("earlier")), "earlier", "left_anti")
+            .select("place", "earlier"),
+            "open-links",
+        )
+    return links if gone is None else gone
+
+
+def _near_links(candidates: DataFrame) -> DataFrame:
+    """Lines and earlier near copies of theirs: ``place``, ``earlier`` (a place).
 
     ``candidates`` has distinct lines: key, place and ``words``. Each line is turned into all its
     variants with one word deleted. Equal variants with the same word missing differ by a replaced
@@ -119,17 +143,32 @@ def _near_copies(candidates: DataFrame) -> DataFrame:
     )
     known = candidates.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words"))
     return (
-        links.join(candidates.select("high", "low", "words"), ["high", "low"]).join(known, "earlier")
-        .where(_differ_by_one_word(F.col("words"), F.col("earlier_words")))
-        .groupBy("high", "low").agg(F.min("earlier").alias("earlier"))
+        links.join(candidates.select("high", "low", "place", "words"), ["high", "low"]).join(known, "earlier")
+        .where(_differ_by_one_word(F.col("words"), F.col("earlier_words"))).select("place", "earlier")
     )
 
 
+def _near_copies(candidates: DataFrame) -> DataFrame:
+    """Lines that go, each with a near copy that stays: ``high``, ``low``, ``earlier`` (a place).
+
+    A line that stays although the earliest of its group goes may be near others of that group, so
+    such lines are compared again among themselves, until none is left.
+    """
+    gone, open_lines = None, candidates
+    while gone is None or not open_lines.isEmpty():
+        links = stored(_near_links(open_lines), "near-links")
+        found = _kept_near_copies(links)
+        gone = found if gone is None else gone.unionByName(found)
+        left = stored(links.select("place").distinct().join(found, "place", "left_anti"), "open-lines")
+        open_lines = candidates.join(left, "place", "left_semi")
+    return candidates.select("high", "low", "place").join(gone, "place").drop("place")
+
+
 def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines to remove: ``doc``, ``line_no`` (from 0) and the ``earlier`` line each repeats.
 
-    A line goes if an earlier one, by document id and line number, is equal or differs in one word
-    inserted, deleted or replaced. Lines of fewer than ``min_words`` words go only if equal; blank
+    In order of document id and line number, a line goes if one that stays is equal or differs in
+    one word inserted, deleted or replaced. Lines of fewer than ``min_words`` words go only if equal; blank
     lines stay. Words are separated by single spaces. Rows that repeat an id tie: their equal lines
     stand at the same place, so they keep or lose them together. Null texts have no lines.
 

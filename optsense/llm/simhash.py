@@ -123,6 +123,8 @@ class GrayIndex:
 
 def _spanning_links(codes: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
     """Links that join all codes which chains of near codes join, fewer than there are codes."""
+    if not len(codes):
+        return
     index = GrayIndex(codes)
     for position in range(len(codes)):
         if not index.free[position]:
@@ -136,43 +138,27 @@ def _spanning_links(codes: np.ndarray, max_bits: int) -> Iterator[tuple[int, int
             waiting.extend(found)
 
 
-def _group_links(keys: np.ndarray, codes: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links within each run of equal keys."""
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, int)
-    sizes = np.diff(np.r_[starts, len(keys)])
-    group = np.repeat(np.arange(len(starts)), sizes)
-    small = np.repeat(sizes <= LEAF, sizes)
-    left, right = [], []
-    for step in range(1, LEAF):  # a group that fits one lowest node is compared directly
-        if len(codes) <= step:
-            break
-        near = (group[step:] == group[:-step]) & small[step:]
-        at = np.flatnonzero(near)
-        at = at[np.bitwise_count(codes[at] ^ codes[at + step]) <= max_bits]
-        left.append(codes[at])
-        right.append(codes[at + step])
-    for g in np.flatnonzero(sizes > LEAF):
-        pairs = np.array(list(_spanning_links(codes[starts[g]:starts[g] + sizes[g]], max_bits)), dtype=np.uint64)
-        if len(pairs):
-            left.append(pairs[:, 0])
-            right.append(pairs[:, 1])
-    none = np.empty(0, np.uint64)
-    return np.concatenate([none, *left]), np.concatenate([none, *right])
+def _grouped_codes(keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The codes that share their key with another one; ``keys`` come in order."""
+    same = keys[1:] == keys[:-1]
+    return np.unique(codes[np.r_[same, False] | np.r_[False, same]]) if len(keys) else codes
 
 
 def near_codes(codes: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``, ``b`` that join all codes which chains of near codes join.
 
-    ``codes`` has one column ``code`` of distinct 64-bit numbers. Codes meet where they share two
-    blocks of bits, so a group holds only codes that already agree in most key bits. In a group,
-    one link fewer than codes is enough; no group is written out as pairs.
+    ``codes`` has one column ``code`` of distinct 64-bit numbers. Shared blocks of bits only bring
+    codes to the same task; one that shares none there has no near code. A task puts the rest of many
+    groups into one Gray-order index, which finds the links. One link fewer than codes is enough to
+    join a group, so none is written out as pairs.
     """
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def links(rows: pd.DataFrame) -> pd.DataFrame:
             keys = rows["place"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ rows["bits"].to_numpy().view(np.uint64)
-            a, b = _group_links(keys, rows["code"].to_numpy().view(np.uint64), max_bits)
-            return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
+            grouped = _grouped_codes(keys, rows["code"].to_numpy().view(np.uint64))
+            pairs = np.array(list(_spanning_links(grouped, max_bits)), dtype=np.uint64).reshape(-1, 2).view(np.int64)
+            return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
         held: list[pd.DataFrame] = []
         for batch in batches:

@@ -264,6 +264,14 @@ def test_copied_toxic_text_hides_no_insults(spark):
     assert toxicity.learn_toxicity(docs.drop("toxic"), docs.drop("text")).insults == ["glo"]
 
 
+def test_every_removed_line_has_a_near_copy_that_stays(spark):
+    # Seven made-up lines, each one word away from the one before: every other one stays.
+    words = [f"word{i}" for i in range(8)]
+    chain = [" ".join([f"new{i}" for i in range(n)] + words[n:]) for n in range(7)]
+    repeated = line_dedup.repeated_lines(_docs(spark, [(i, line, "a") for i, line in enumerate(chain)]))
+    assert sorted((r["doc"], r["earlier"]["doc"]) for r in repeated.collect()) == [(1, 0), (3, 2), (5, 4)]
+
+
 def test_repeated_lines_match_brute_force(spark):
     rng = random.Random(8)
     lines = [" ".join(rng.choices("abcdefgh", k=rng.choice((2, 5, 7)))) for _ in range(60)]
@@ -292,7 +300,7 @@ def test_repeated_lines_match_brute_force(spark):
             words = line.split(" ")
             if line and any(words == o or (min(len(words), len(o)) >= 5 and near(words, o)) for o in seen):
                 expected.setdefault(i, []).append(k)
-            if line:
+            elif line:
                 seen.append(words)
     repeated = line_dedup.repeated_lines(docs)
     found = {r["doc_id"]: r["removed_lines"] for r in line_dedup.line_report(docs, repeated).collect()}
