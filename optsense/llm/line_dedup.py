@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line of the corpus, exactly or but for one word."""
+"""Remove lines that repeat an earlier line of the corpus, exactly or but for a few words."""
 
 from __future__ import annotations
 
@@ -12,6 +12,11 @@ from optsense.session import stored
 _BITMAP_BITS = 32768
 _BITS_PER_LINE = 16
 _MOST_BITMAPS = 16384
+#: Lines of so many words are cut into segments; one in this many words may differ.
+_LONG_LINE = 30
+_WORDS_PER_EDIT = 10
+#: How far around a word its hash must be the smallest for a segment to start there.
+_NEAR, _FAR = 3, 8
 
 
 def _count(text: Column, char: str) -> Column:
@@ -31,14 +36,43 @@ def _half_keys(line: str, n: str) -> Column:
     return F.array(*keys)
 
 
-def _differ_by_one_word(a: Column, b: Column) -> Column:
-    """Whether one word inserted, deleted or replaced turns one line's words into the other's."""
+def _meeting_keys() -> Column:
+    """At most a few keys of a line, of which near copies share one.
 
-    def shared(x: Column, y: Column) -> Column:
-        at = F.array_position(F.zip_with(x, y, lambda p, q: p.eqNullSafe(q)), False)
-        return F.when(at == 0, F.size(x)).otherwise(at - 1)
+    Short lines have the keys of their halves. Long ones have the smallest hashes of their segments:
+    edits change few of these, so two near copies have most of them in common. Lines at the limit have both.
+    """
+    segments = F.expr(f"slice(array_sort(array_distinct(transform({_segments('words', 'starts')}, s -> xxhash64(s)))), 1, 4)")
+    halves = _half_keys("line", "n")
+    return F.when(F.col("n") < _LONG_LINE, halves).when(F.col("n") > _LONG_LINE + 1, segments).otherwise(F.concat(halves, segments))
+
+
+def _segment_starts(words: str, reach: int) -> str:
+    """Where segments of a long line start: at words whose hash is the smallest within ``reach``.
+
+    The places follow from the words around them, not from their numbers, so an edit moves only
+    the cuts next to it.
+    """
+    hashes = f"transform({words}, word -> xxhash64(word))"
+    return (
+        f"if(size({words}) < {_LONG_LINE}, array(0), transform(array({hashes}), h -> concat(array(0), filter("
+        f"sequence({reach}, size(h) - {reach} - 1), i -> h[i] = array_min(slice(h, i - {reach} + 1, {2 * reach + 1})))))[0])"
+    )
 
-    return shared(a, b) + shared(F.reverse(a), F.reverse(b)) >= F.greatest(F.size(a), F.size(b)) - 1
+
+def _segments(words: str, starts: str) -> str:
+    return f"transform({starts}, (start, j) -> slice({words}, start + 1, coalesce(get({starts}, j + 1), size({words})) - start))"
+
+
+def _few_edits_apart(a: str, b: str) -> Column:
+    """Whether few enough words inserted, deleted or replaced turn one line's words into the other's.
+
+    One in ten words of the longer line may differ, at least one. Each word counts as one letter
+    of a string, told by 15 bits of its hash.
+    """
+    letters = "decode(unhex(array_join(transform({}, word -> lpad(hex(256 + pmod(xxhash64(word), 32768)), 4, '0')), '')), 'UTF-16BE')"
+    most = f"greatest(1, greatest(size({a}), size({b})) div {_WORDS_PER_EDIT})"
+    return F.expr(f"levenshtein({letters.format(a)}, {letters.format(b)}) <= {most}")
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -74,7 +108,7 @@ def _maybe_among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _variants(candidates: DataFrame) -> DataFrame:
-    """``variant`` keys of each line without its ``i``-th word, and at -1 of the whole line.
+    """``variant`` keys of each line or segment without its ``i``-th word, and at -1 of all of it.
 
     A sequence of words has the key of all its words and their places, joined by exclusive or. So
     running keys from the left, of the words as they stand and moved up by one, give the key of
@@ -121,12 +155,14 @@ def _kept_near_copies(links: DataFrame) -> DataFrame:
 def _near_links(candidates: DataFrame) -> DataFrame:
     """Lines and earlier near copies of theirs: ``place``, ``earlier`` (a place).
 
-    ``candidates`` has distinct lines: key, place and ``words``. Each line is turned into all its
-    variants with one word deleted. Equal variants with the same word missing differ by a replaced
+    ``candidates`` has distinct lines: key, place and ``words``. Each line, and each segment of a long
+    one, is turned into all its variants with one word deleted. Equal variants with the same word missing differ by a replaced
     word, and a variant that equals a whole line by an inserted one. Each line meets only the
     earliest of such a group, never all others.
     """
-    variants = _variants(candidates)
+    cut = candidates.withColumn("starts", F.expr(_segment_starts("words", _FAR)))
+    pieces = F.when(F.size("starts") > 1, F.concat(F.array("words"), F.expr(_segments("words", "starts")))).otherwise(F.array("words"))
+    variants = _variants(cut.select("high", "low", "place", F.explode(pieces).alias("words")))
     met = (
         variants.groupBy("variant").agg(F.min("high").alias("least"), F.max("high").alias("most"))
         .where("least != most").select("variant")
@@ -144,7 +180,7 @@ def _near_links(candidates: DataFrame) -> DataFrame:
     known = candidates.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words"))
     return (
         links.join(candidates.select("high", "low", "place", "words"), ["high", "low"]).join(known, "earlier")
-        .where(_differ_by_one_word(F.col("words"), F.col("earlier_words"))).select("place", "earlier")
+        .where(_few_edits_apart("words", "earlier_words")).select("place", "earlier")
     )
 
 
@@ -168,15 +204,21 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
     """Lines to remove: ``doc``, ``line_no`` (from 0) and the ``earlier`` line each repeats.
 
     In order of document id and line number, a line goes if one that stays is equal or differs in
-    one word inserted, deleted or replaced. Lines of fewer than ``min_words`` words go only if equal; blank
-    lines stay. Words are separated by single spaces. Rows that repeat an id tie: their equal lines
-    stand at the same place, so they keep or lose them together. Null texts have no lines.
-
-    Only lines that share half their words, in place, with another line are turned into variants.
+    few words, inserted, deleted or replaced: one in ten of the longer line, at least one. Lines of
+    fewer than ``min_words`` words go only if equal; blank lines stay. Words are separated by single
+    spaces. Rows that repeat an id tie: their equal lines stand at the same place, so they keep or
+    lose them together. Null texts have no lines.
+
+    Only lines that share half their words, in place, or a segment with another line are turned into
+    variants. Long lines give variants of each segment too, because of many edits some segment has
+    at most one. Single edits are always found; of several in one line nearly all, since edits that
+    hit every segment can hide a copy.
     """
+    sized = _lines(docs, id_col, text_col).withColumn("n", _count(F.col("line"), " ") + 1)
     lines = stored(
-        _lines(docs, id_col, text_col).withColumn("n", _count(F.col("line"), " ") + 1)
-        .select("high", "low", "place", "n", _half_keys("line", "n").alias("halves")),
+        sized.withColumn("words", F.when(F.col("n") >= _LONG_LINE, F.split("line", " ")))
+        .withColumn("starts", F.expr(f"if(words is null, null, {_segment_starts('words', _NEAR)})"))
+        .select("high", "low", "place", "n", _meeting_keys().alias("halves")),
         "lines",
     )
     distinct = stored(

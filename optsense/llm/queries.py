@@ -99,7 +99,7 @@ def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of each document that repeat an earlier line, exactly or but for one word."""
+    """Lines of each document that repeat an earlier line, exactly or but for a few words."""
     docs = _table(spark, data_dir, "documents")
     return line_report(docs, repeated_lines(docs))
 
