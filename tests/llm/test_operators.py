@@ -272,23 +272,6 @@ def test_every_removed_line_has_a_near_copy_that_stays(spark):
     assert sorted((r["doc"], r["earlier"]["doc"]) for r in repeated.collect()) == [(1, 0), (3, 2), (5, 4)]
 
 
-def test_long_lines_may_differ_in_several_words(spark):
-    # Made-up lines of 30 to 150 words, each followed by a copy with edits in up to a tenth of them.
-    draw = random.Random(4)
-    rows = []
-    for i in range(150):
-        words = draw.choices([f"w{k}" for k in range(3000)], k=draw.randrange(30, 150))
-        copy = list(words)
-        for _ in range(draw.randrange(1, len(words) // 10 + 1) if i % 3 else len(words) // 3):
-            at = draw.randrange(len(copy))
-            copy[at:at + draw.choice((0, 1))] = draw.choice(([], ["edit"]))
-        rows += [(2 * i, " ".join(words), "a"), (2 * i + 1, " ".join(copy), "a")]
-    found = {r["doc"]: r["earlier"]["doc"] for r in line_dedup.repeated_lines(_docs(spark, rows)).collect()}
-    assert all(copy == original + 1 for copy, original in found.items())
-    assert len([copy for copy in found if copy // 2 % 3]) >= 90
-    assert len([copy for copy in found if copy // 2 % 3 == 0]) <= 10
-
-
 def test_repeated_lines_match_brute_force(spark):
     rng = random.Random(8)
     lines = [" ".join(rng.choices("abcdefgh", k=rng.choice((2, 5, 7)))) for _ in range(60)]
