@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from optsense.session import stored
 
 #: Bits in one bitmap of Spark's bitmap functions, bits of a filter per line it holds, and the most
-#: bitmaps a filter has: 64 MiB, enough for some hundred million lines.
+#: bitmaps a filter has: 64 MiB, in which few other lines pass up to some ten million lines.
 _BITMAP_BITS = 32768
-_BITS_PER_LINE = 16
+_BITS_PER_LINE = 1024
 _MOST_BITMAPS = 16384
 
 
