@@ -65,7 +65,9 @@ def registered_domain(host: Column) -> Column:
     return F.when(found == "", host).otherwise(found)
 
 
-def host_reputation(outcomes: DataFrame, prior_pages: float = 10.0, deviations: float = 1.0) -> DataFrame:
+def host_reputation(
+    outcomes: DataFrame, prior_pages: float = 10.0, least_prior_pages: float = 0.25, deviations: float = 1.0
+) -> DataFrame:
     """Bad share of each host's pages, shrunk towards its domain, suffix and the whole web.
 
     ``outcomes`` has ``host`` and boolean ``bad`` (null: not labelled). Returns a row per host:
@@ -73,8 +75,11 @@ def host_reputation(outcomes: DataFrame, prior_pages: float = 10.0, deviations:
     deviations lower). Hosts without labels take what their domain shows.
 
     At each level the counts update a beta prior centred on the level above, worth
-    ``prior_pages`` pages; its spread between members sets the weight, down to one page where
-    members differ as much as they can. A bound on the posterior keeps a host with little evidence.
+    at most ``prior_pages`` pages. How alike the pages of one member are sets that weight: if bad and
+    good pages mix within hosts, a few pages say little about a host, and if hosts are all bad or
+    all good, one page says nearly everything (the prior then counts for ``least_prior_pages``).
+    Only members with two labelled pages or more can show this. A bound on the posterior keeps a
+    host with little evidence.
     """
     hosts = outcomes.groupBy("host").agg(
         F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("k")
@@ -92,12 +97,12 @@ def host_reputation(outcomes: DataFrame, prior_pages: float = 10.0, deviations:
     for level in ("suffix", "domain", "host"):
         counts = levels.groupBy(*dict.fromkeys((parent, level))).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
         joined = counts.join(above, parent)
-        moments = joined.where("n > 0").agg(
-            F.sum(F.col("n") * (F.col("k") / F.col("n") - F.col("prior")) ** 2).alias("between"),
+        moments = joined.where("n > 1").agg(
+            F.sum(F.col("k") * (F.col("n") - F.col("k")) / (F.col("n") - 1)).alias("within"),
             F.sum(F.col("n") * F.col("prior") * (1 - F.col("prior"))).alias("most"),
         ).first()
-        spread = min(1.0, (moments["between"] or 0.0) / moments["most"]) if moments["most"] else 0.0
-        strength = min(prior_pages, max(1.0, 1 / spread - 1)) if spread else prior_pages
+        mixed = min(1.0, moments["within"] / moments["most"]) if moments["most"] else 1.0
+        strength = prior_pages if mixed == 1 else min(prior_pages, max(least_prior_pages, mixed / (1 - mixed)))
         alpha = F.col("prior") * strength + F.col("k")
         size = F.col("n") + F.lit(strength)
         share = alpha / size
