@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import math
 import random
 import zipfile
 
@@ -199,6 +200,50 @@ def test_url_rules_and_reputation(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_host_reputation_matches_direct_formula(spark):
+    # Hosts of one domain are all bad or all good; those of the other mix bad and good pages.
+    pages = [("x.one.org", 1)] * 2 + [("y.one.org", 0)] * 5 + [("z.one.org", 1)] + [("v.one.org", 0)] * 3
+    pages += [("a.two.org", i % 4 == 0) for i in range(8)] + [("b.two.org", i % 3 == 0) for i in range(6)] + [("c.two.org", None)]
+    rows = spark.createDataFrame([(h, None if b is None else bool(b)) for h, b in pages], "host string, bad boolean")
+
+    def shrunk(prior: dict, parts: dict) -> dict:
+        """Posterior share and bound of each member; ``parts`` gives its parent, pages and bad pages."""
+        several = [(n, k, prior[up]) for up, n, k in parts.values() if n > 1]
+        mixed = min(1, sum(k * (n - k) / (n - 1) for n, k, _ in several) / sum(n * p * (1 - p) for n, _, p in several))
+        weight = 10 if mixed == 1 else min(10, max(0.25, mixed / (1 - mixed)))
+        out = {}
+        for name, (up, n, k) in parts.items():
+            share = (prior[up] * weight + k) / (n + weight)
+            out[name] = share, max(0, share - math.sqrt(share * (1 - share) / (n + weight + 1)))
+        return out
+
+    def counts(cut) -> dict:
+        found = {}
+        for host, bad in pages:
+            n, k = found.get(cut(host), (0, 0))
+            found[cut(host)] = n + (bad is not None), k + bool(bad)
+        return found
+
+    def means(level: dict) -> dict:
+        return {name: share for name, (share, _) in level.items()}
+
+    total = counts(lambda h: "all")["all"]
+    suffixes = shrunk({"all": (total[1] + 0.5) / (total[0] + 1)}, {"org": ("all", *total)})
+    domains = shrunk(means(suffixes), {d: ("org", *c) for d, c in counts(lambda h: h[2:]).items()})
+    expected = shrunk(means(domains), {h: (h[2:], *c) for h, c in counts(str).items()})
+    found = {r["host"]: (r["bad_share"], r["bad_at_least"]) for r in url_filter.host_reputation(rows).collect()}
+    assert found.keys() == expected.keys()
+    for host, values in expected.items():
+        assert found[host] == pytest.approx(values), host
+
+
+def test_small_junk_hosts_are_blocked_where_hosts_are_all_bad_or_all_good(spark):
+    urls = ["http://casino-win.org/a"] + [f"http://site{i % 40}.org/{i}" for i in range(200)] + ["http://free-bets.org/"] * 2
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    blocked = {r["host"] for r in url_filter.judge_urls(pages, []).where("verdict = 'block'").collect()}
+    assert blocked == {"casino-win.org", "free-bets.org"}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     syllables = {"en": ["the", "ing", "tion", "er"], "de": ["sch", "ung", "ein", "ß"], "fr": ["eau", "oui", "é", "ment"]}
@@ -249,6 +294,23 @@ def test_toxicity_learns_words_and_context(spark):
     assert toxicity.learn_toxicity(docs.drop("toxic"), docs.drop("text").limit(0)).insults == []
 
 
+def test_words_that_insult_only_where_a_text_is_full_of_them(spark):
+    # Made-up words stand for a family of insults whose forms are each rare, and which clean texts use once.
+    rng = random.Random(8)
+    plain = ["".join(rng.choices("abcde", k=6)) for _ in range(300)]
+    rows = []
+    for i in range(600):
+        words = rng.choices(plain, k=120)
+        for at in rng.sample(range(120), 5 if i % 6 == 0 else i % 3 == 1):
+            words[at] = "vlorm" + "".join(rng.choices("abcdefghij", k=4))
+        rows.append((i, " ".join(words), int(i % 6 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs.drop("toxic"), docs.drop("text"))
+    assert model.insults == [] and model.families == ["vlo"]
+    filler = " ".join(plain[:100])
+    assert model.score(f"{filler} vlormxyz {filler}") < 0.7 <= model.score(f"{filler} vlormxyz vlormzyx")
+
+
 def test_copied_toxic_text_hides_no_insults(spark):
     # Made-up words stand for insults; the copied text is made up too.
     rng = random.Random(7)
