@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from optsense.session import stored
 
-#: Bits in one bitmap of Spark's bitmap functions, bits of a filter per line it holds, and the most
-#: bitmaps a filter has: 64 MiB, in which few other lines pass up to some ten million lines.
+#: Bits in one bitmap of Spark's bitmap functions, bits of a filter per key it holds (more for whole
+#: lines, as their texts weigh more), and the most bitmaps a filter has, 64 MiB.
 _BITMAP_BITS = 32768
+_BITS_PER_KEY = 64
 _BITS_PER_LINE = 1024
 _MOST_BITMAPS = 16384
 
@@ -50,15 +51,15 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def _maybe_among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``lines`` without nearly all that ``chosen`` doesn't hold, told by ``high`` and ``place``.
+def _maybe_among(rows: DataFrame, chosen: DataFrame, *keys: str, bits: int = _BITS_PER_KEY) -> DataFrame:
+    """``rows`` without nearly all whose ``keys`` aren't in ``chosen``, a stored table.
 
-    One bit per chosen line is set in a filter that grows with them up to a limit, and that every
-    task gets. So the texts of other lines are never shuffled. A few others pass, and more of them
-    beyond the limit; an exact join has to follow.
+    ``bits`` times as many bits as ``chosen`` has rows, up to a limit, make a filter that every task
+    gets; one is set per chosen key. So other rows are never shuffled, however large ``chosen`` is.
+    A few others pass, and more of them beyond the limit; an exact join has to follow.
     """
-    bitmaps = min(_MOST_BITMAPS, 1 + chosen.count() * _BITS_PER_LINE // _BITMAP_BITS)
-    position = F.pmod(F.xxhash64("high", "place"), F.lit(_BITMAP_BITS * bitmaps)).alias("position")
+    bitmaps = min(_MOST_BITMAPS, 1 + chosen.count() * bits // _BITMAP_BITS)
+    position = F.pmod(F.xxhash64(*keys), F.lit(_BITMAP_BITS * bitmaps)).alias("position")
     bitmaps = (
         chosen.select(position).distinct()
         .select(F.expr(f"position div {_BITMAP_BITS}").alias("bitmap_no"), (F.col("position") % _BITMAP_BITS).alias("bit"))
@@ -67,8 +68,8 @@ def _maybe_among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
     bit = f"position % {_BITMAP_BITS}"
     is_set = f"getbit(cast(conv(hex(substring(bitmap, cast({bit} div 8 + 1 as int), 1)), 16, 10) as int), cast({bit} % 8 as int))"
     return (
-        lines.withColumn("position", position)
-        .join(F.broadcast(stored(bitmaps, "line-filter")), F.expr(f"position div {_BITMAP_BITS} = bitmap_no and {is_set} = 1"), "left_semi")
+        rows.withColumn("position", position)
+        .join(F.broadcast(stored(bitmaps, "key-filter")), F.expr(f"position div {_BITMAP_BITS} = bitmap_no and {is_set} = 1"), "left_semi")
         .drop("position")
     )
 
@@ -131,7 +132,8 @@ def _near_links(candidates: DataFrame) -> DataFrame:
         variants.groupBy("variant").agg(F.min("high").alias("least"), F.max("high").alias("most"))
         .where("least != most").select("variant")
     )
-    variants = stored(variants.join(stored(met, "shared-variants"), "variant", "left_semi"), "variants")
+    met = stored(met, "shared-variants")
+    variants = stored(_maybe_among(variants, met, "variant").join(met, "variant", "left_semi"), "variants")
     whole = variants.where("i = -1").select("variant", F.col("place").alias("earlier"))
     earliest = stored(variants.groupBy("variant", "i").agg(F.min("place").alias("earlier")), "earliest")
     inserted = earliest.where("i >= 0").groupBy("variant").agg(F.min("earlier").alias("earlier"))
@@ -189,13 +191,15 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
         .where("least != most").select("half"),
         "shared-halves",
     )
-    sharing = stored(halves.join(shared, "half", "left_semi").select("high").distinct(), "lines-sharing-halves")
+    sharing = stored(
+        _maybe_among(halves, shared, "half").join(shared, "half", "left_semi").select("high").distinct(), "lines-sharing-halves"
+    )
     chosen = stored(
         distinct.where(F.col("n") >= min_words).select("high", F.col("first").alias("place")).join(sharing, "high", "left_semi"),
         "candidates",
     )
     candidates = stored(
-        _maybe_among(_lines(docs, id_col, text_col).drop("low"), chosen)
+        _maybe_among(_lines(docs, id_col, text_col).drop("low"), chosen, "high", "place", bits=_BITS_PER_LINE)
         .join(chosen, ["high", "place"], "left_semi").dropDuplicates(["high", "place"])
         .select("high", F.xxhash64(F.lit(1), "line").alias("low"), "place", F.split("line", " ").alias("words")),
         "candidate-lines",
@@ -206,7 +210,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
         "removed",
     )
     return (
-        lines.select("high", "low", "place").join(removed, ["high", "low"])
+        _maybe_among(lines.select("high", "low", "place"), removed, "high", "low").join(removed, ["high", "low"])
         .where("earlier is not null or place > first")
         .select("place.doc", "place.line_no", F.coalesce("earlier", "first").alias("earlier"))
     )
