@@ -48,3 +48,10 @@ def test_forest_votes_like_its_spark_model_on_few_partitions(spark, fitted):
     for r in scored.collect():
         assert math.isclose(r["probability"], expected[r["id"]]["probability"], abs_tol=1e-9)
         assert r["prediction"] == expected[r["id"]]["prediction"] or math.isclose(r["probability"], 0.5)
+
+
+def test_weighted_days_are_all_learned_from(spark, fitted):
+    days = _rule(spark, 900).withColumn("QUOTE_DATE", F.expr("date_add(date'2020-01-01', id % 50)")).withColumn("n_quotes", F.col("id") % 3 + 1)
+    forest = models.grow_groves(days, ("a", "b"), "HighStress", "n_quotes", 20, 4, 42, ["QUOTE_DATE"], max_training_rows=450, partitions=5)
+    assert len(fitted) == 2 and sum(n for _, n, _ in fitted) == 900
+    assert models.score(forest, days).where("prediction = HighStress").count() > 850
