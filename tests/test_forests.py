@@ -55,3 +55,12 @@ def test_weighted_days_are_all_learned_from(spark, fitted):
     forest = models.grow_groves(days, ("a", "b"), "HighStress", "n_quotes", 20, 4, 42, ["QUOTE_DATE"], max_training_rows=450, partitions=5)
     assert len(fitted) == 2 and sum(n for _, n, _ in fitted) == 900
     assert models.score(forest, days).where("prediction = HighStress").count() > 850
+
+
+def test_many_trees_on_many_rows_grow_in_several_fits_over_all_rows(spark, fitted):
+    df = _rule(spark, 1500)
+    forest = models.grow_groves(df, ("a", "b"), "HighStress", None, 43, 4, 42, max_samples=20_000)
+    assert len(fitted) == 4 and all(n == 1500 and n * model.getNumTrees <= 20_000 for model, n, _ in fitted)
+    assert sum(model.getNumTrees for model, _, _ in fitted) == len(forest.starts) == 43
+    assert len({model.toDebugString.split("Tree 0", 1)[1] for model, _, _ in fitted}) == 4
+    assert forest.transform(df).where("prediction = HighStress").count() > 1400
