@@ -33,7 +33,7 @@ def _text(value) -> str:
 def _changed(small_dir: str, folder, name: str, column: str, change) -> str:
     """A copy of the tables in which ``column`` of held-out documents is changed."""
     for table in ("documents", "labels"):
-        shutil.copy(f"{small_dir}/{table}.parquet", folder)
+        shutil.copyfile(f"{small_dir}/{table}.parquet", f"{folder}/{table}.parquet")
     rows = pq.read_table(f"{small_dir}/{name}.parquet")
     ids, values = rows["doc_id"].to_pylist(), rows[column].to_pylist()
     values = [change(v) if _held_out(i) else v for i, v in zip(ids, values)]
